@@ -96,21 +96,66 @@ def table_counts(star: Star) -> DataFrame:
     return out
 
 
-_STAR_CACHE: dict = {}
-_LOCK = threading.Lock()
+class Warehouse:
+    """The stored build over one input folder, made step by step on demand.
+
+    One instance per session and input folder: the raw spelling map, the
+    clean table and the star are each built once and then read from storage.
+    """
+
+    _instances: dict = {}
+    _lock = threading.RLock()
+
+    def __init__(self, spark: SparkSession, data_dir: str, collation: str = COLLATION):
+        self.spark = spark
+        self.data_dir = data_dir
+        self.collation = collation
+        self.store = TableStore.for_dataset(spark, data_dir, "star")
+        self._spellings = self._clean = self._star = None
+
+    @classmethod
+    def of(cls, spark: SparkSession, data_dir: str, collation: str = COLLATION) -> "Warehouse":
+        key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), collation)
+        with cls._lock:
+            if key not in cls._instances:
+                cls._instances[key] = cls(spark, data_dir, collation)
+            return cls._instances[key]
+
+    @property
+    def raw(self) -> DataFrame:
+        return read_order_rows(self.spark, self.data_dir)
+
+    @property
+    def raw_spellings(self) -> DataFrame:
+        with self._lock:
+            if self._spellings is None:
+                self._spellings = self.store.write(
+                    column_spellings(self.raw, TEXT_COLUMNS, normalise=normalised_text,
+                                     collation=self.collation),
+                    "_spellings_raw", register=False)
+            return self._spellings
+
+    @property
+    def clean(self) -> DataFrame:
+        with self._lock:
+            if self._clean is None:
+                self._clean = self.store.write(
+                    clean_orders(self.raw, self.raw_spellings, self.collation), "orders_clean")
+            return self._clean
+
+    @property
+    def star(self) -> Star:
+        with self._lock:
+            if self._star is None:
+                self._star = store_star(self.clean, self.store, self.collation)
+            return self._star
 
 
 def star_for(spark: SparkSession, data_dir: str, collation: str = COLLATION) -> Star:
     """The star over ``data_dir``'s staged order rows, built once per session and input."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), collation)
-    with _LOCK:
-        star = _STAR_CACHE.get(key)
-        if star is None:
-            store = TableStore.for_dataset(spark, data_dir, "star")
-            star = build_star(read_order_rows(spark, data_dir), store, collation)
-            _STAR_CACHE[key] = star
-        return star
-
-
-def clean_for(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star_for(spark, data_dir).clean
+    return Warehouse.of(spark, data_dir, collation).star
+
+
+def clean_for(spark: SparkSession, data_dir: str, collation: str = COLLATION) -> DataFrame:
+    """The stored clean table over ``data_dir``'s staged order rows."""
+    return Warehouse.of(spark, data_dir, collation).clean
