@@ -16,7 +16,9 @@ _TEXT = ["state", "city", "restaurant_name", "location", "category", "dish_name"
 _ALL = ["state", "city", "order_date", "restaurant_name", "location", "category", "dish_name",
         "price_inr", "rating", "rating_count"]
 
-CLEAN_ROWS_CTE = f"""
+def clean_rows_cte(source: str = "order_rows") -> str:
+    """CTEs ``keyed, ranked, clean, fact`` over the staged rows in ``source``."""
+    return f"""
 keyed AS (
   SELECT *,
     {_key('state')} AS k_state, {_key('city')} AS k_city,
@@ -26,7 +28,7 @@ keyed AS (
     coalesce(price_inr, 0) AS k_price, coalesce(rating, 0) AS k_rating,
     coalesce(rating_count, 0) AS k_rating_count,
     {' + '.join(f'CAST({c} IS NULL AS INTEGER)' for c in _ALL)} AS null_count
-  FROM order_rows
+  FROM {source}
 ),
 ranked AS (
   SELECT *, row_number() OVER (
@@ -47,6 +49,9 @@ fact AS (
   WHERE order_date IS NOT NULL AND {' AND '.join(f'{c} IS NOT NULL' for c in _TEXT)}
 )"""
 
+
+CLEAN_ROWS_CTE = clean_rows_cte()
+
 # Clean rows plus the fact rows with each text column's dimension spelling
 # (the code-point-smallest clean spelling equal to it) and the location
 # member's display parts.
