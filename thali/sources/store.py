@@ -70,7 +70,8 @@ class TableStore:
         writer.save(self.path(name))
         if register and self.database:
             self.register(name)
-        return self.read(name)
+        # Partitioned or empty writes have no inferable schema: read with the written one.
+        return self.read(name, schema=df.schema if partition_by else None)
 
     def register(self, name: str) -> None:
         """Point catalog table ``database.name`` at the stored folder, replacing any earlier one."""
@@ -78,14 +79,24 @@ class TableStore:
         self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
         self.spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{self.path(name)}'")
 
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+    def read(self, name: str, schema=None) -> DataFrame:
+        reader = self.spark.read
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.parquet(self.path(name))
 
-    def exists(self, name: str) -> bool:
+    def _fs_exists(self, path: str) -> bool:
         jvm = self.spark.sparkContext._jvm
-        jpath = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(jvm.org.apache.hadoop.fs.Path(self.path(name) + "/_SUCCESS"))
+        jpath = jvm.org.apache.hadoop.fs.Path(path)
+        return jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
+
+    def exists(self, name: str) -> bool:
+        """True once a write of table ``name`` has committed (unpartitioned writes)."""
+        return self._fs_exists(self.path(name) + "/_SUCCESS")
+
+    def has_data(self, name: str) -> bool:
+        """True when the folder of table ``name`` exists (partitioned writes)."""
+        return self._fs_exists(self.path(name))
 
     def table_name(self, name: str) -> str:
         return f"`{self.database}`.`{name}`" if self.database else name
