@@ -22,11 +22,12 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 MIN_LENGTH = 6
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def fold_name(names: pd.Series) -> pd.Series:
     """Trim U+0020 spaces, lower-case, then drop combining marks after canonical decomposition."""
     def fold(s):
