@@ -36,3 +36,15 @@ def dish_spelling_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clusters of dish names one edit apart, to support cleaning the dish dimension."""
     from thali.operators.spelling_clusters import dish_spelling_clusters as clusters
     return clusters(Warehouse.of(spark, data_dir).clean)
+
+
+def rating_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted ratings for unrated or NULL-rated orders from group means."""
+    from thali.operators.demand import rating_imputation as impute
+    return impute(star_for(spark, data_dir))
+
+
+def daily_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily orders per city forecast for four weeks after the last order date."""
+    from thali.operators.demand import daily_demand_forecast as forecast
+    return forecast(star_for(spark, data_dir))

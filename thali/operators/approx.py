@@ -64,10 +64,9 @@ def approx_heavy_hitters(star: Star, share: float = 0.01, k: int = 1000) -> Data
     summaries = star.fact.select("restaurant_id").mapInPandas(
         _misra_gries("restaurant_id", k), "restaurant_id long, count long")
     est = summaries.groupBy("restaurant_id").agg(F.sum("count").alias("est_orders"))
-    total = star.fact.agg(F.count(F.lit(1)).alias("n"))
-    cutoff = F.col("n") * F.lit(share) - F.col("n") / F.lit(k + 1)
-    return (est.join(F.broadcast(total), how="inner", on=F.lit(True))
-            .where(F.col("est_orders") >= cutoff)
+    n = star.fact.count()
+    cutoff = n * share - n / (k + 1)
+    return (est.where(F.col("est_orders") >= F.lit(cutoff))
             .join(star.dim_restaurant, "restaurant_id")
             .select("restaurant_name", F.col("est_orders").cast("long")))
 
