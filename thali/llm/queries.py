@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from thali.llm.mixing import mix_sources
 from thali.llm.near_duplicates import near_duplicates
+from thali.llm.quality_rules import judge_documents
 from thali.llm.rows import text_bytes, whole_text
 from thali.llm.sharding import numbered, shard_documents
+from thali.llm.token_counts import count_tokens
 
 
 def read(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
@@ -36,3 +38,15 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words taken from every document when sources are mixed by weights 5, 2, 1, at most three times each."""
     return mix_sources(read(spark, data_dir)).select(
         "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source", "copies", "rate")
+
+
+def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and verdict of the line-first quality rules for every document."""
+    return judge_documents(read(spark, data_dir)).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "share_left")
+
+
+def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact tokens of every document, and whether it exceeds a context of 512."""
+    return count_tokens(read(spark, data_dir)).select(
+        "doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 512).alias("over_limit"))
