@@ -5,12 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from thali.llm.decontamination import benchmark_passages
 from thali.llm.mixing import mix_sources
 from thali.llm.near_duplicates import near_duplicates
 from thali.llm.quality_rules import judge_documents
+from thali.llm.resampling import resample
 from thali.llm.rows import text_bytes, whole_text
 from thali.llm.sharding import numbered, shard_documents
 from thali.llm.token_counts import count_tokens
+from thali.llm.toxicity import Model, fit, score_documents
+
+TOXIC = 0.7
 
 
 def read(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
@@ -50,3 +55,29 @@ def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact tokens of every document, and whether it exceeds a context of 512."""
     return count_tokens(read(spark, data_dir)).select(
         "doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 512).alias("over_limit"))
+
+
+def held_out():
+    """Documents whose labels are never learnt from, so that scores can be measured on them."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> Model:
+    return fit(read(spark, data_dir), read(spark, data_dir, "labels").where(~held_out()))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability that each document is toxic, with its toxic passages."""
+    scored = score_documents(read(spark, data_dir), toxicity_model(spark, data_dir))
+    return scored.select("doc_id", held_out().alias("held_out"), "score",
+                         (F.col("score") >= TOXIC).cast("int").alias("predicted"), "n_passages", "passages")
+
+
+def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Importance weight of every document towards good texts, and whether the draw keeps it."""
+    return resample(read(spark, data_dir), read(spark, data_dir, "labels"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The benchmark items that documents hold, with place and similarity."""
+    return benchmark_passages(read(spark, data_dir), read(spark, data_dir, "benchmark"))

@@ -25,11 +25,16 @@ _powers = np.ones(1, np.uint64), np.ones(1, np.uint64)
 
 _SPACES = [0x20, *range(0x09, 0x0E)]
 #: Bytes that belong to words separated by white space.
-NOT_SPACE = np.ones(256, bool)
-NOT_SPACE[_SPACES] = False
+NOT_SPACE = np.ones(256, np.uint8)
+NOT_SPACE[_SPACES] = 0
 #: Bytes that belong to words made of letters: A-Z, a-z and all of non-ASCII text.
-LETTERS = np.zeros(256, bool)
-LETTERS[ord("A"):ord("Z") + 1] = LETTERS[ord("a"):ord("z") + 1] = LETTERS[128:] = True
+LETTERS = np.zeros(256, np.uint8)
+LETTERS[ord("A"):ord("Z") + 1] = LETTERS[ord("a"):ord("z") + 1] = LETTERS[128:] = 1
+#: Words of letters and digits.
+ALPHANUMERIC = LETTERS.copy()
+ALPHANUMERIC[ord("0"):ord("9") + 1] = 1
+#: The same, with runs of other visible characters as words of a second kind.
+WORDS_AND_SIGNS = np.where(ALPHANUMERIC > 0, 1, 2 * NOT_SPACE).astype(np.uint8)
 #: A-Z in lower case, every other byte as it is.
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A"):ord("Z") + 1] += 32
@@ -118,14 +123,13 @@ class Words:
 
 
 def words(texts: Texts, members: np.ndarray = NOT_SPACE, fold: np.ndarray = LOWER) -> Words:
-    """The maximal runs of ``members`` bytes, fingerprinted after mapping bytes by ``fold``."""
-    inside = members[texts.data]
-    edge = np.zeros(len(inside) + 1, bool)
+    """The maximal runs of bytes of one non-zero kind in ``members``, fingerprinted after mapping bytes by ``fold``."""
+    kind = members[texts.data]
+    edge = np.zeros(len(kind) + 1, bool)
     edge[texts.offsets] = True
-    before, after = np.zeros_like(inside), np.zeros_like(inside)
-    before[1:], after[:-1] = inside[:-1], inside[1:]
-    start = np.flatnonzero(inside & (~before | edge[:-1]))
-    end = np.flatnonzero(inside & (~after | edge[1:])) + 1
+    edge[1:-1] |= kind[1:] != kind[:-1]
+    start = np.flatnonzero((kind > 0) & edge[:-1])
+    end = np.flatnonzero((kind > 0) & edge[1:]) + 1
     sums = prefix_sums(fold[texts.data])
     bounds = np.searchsorted(start, texts.offsets)
     row = np.repeat(np.arange(len(texts)), np.diff(bounds))
