@@ -136,3 +136,14 @@ def mix_sources(docs: DataFrame, weights: tuple = (5, 2, 1), most: int = 3, id_c
         rounded, f"id {kind}, row_key binary, source string, size long, target double, rate double, "
                  "source_size long, block long, copies long")
     return out.drop("block").withColumnsRenamed({"id": id_col, "source": source_col})
+
+
+def mixed(docs: DataFrame, weights: tuple = (5, 2, 1), most: int = 3, id_col: str = "doc_id",
+          text_col: str = "text", source_col: str = "source") -> DataFrame:
+    """``docs`` with all columns, each row repeated as often as ``mix_sources`` takes it (0 to ``most`` times)."""
+    copies = (mix_sources(docs, weights, most, id_col, text_col, source_col)
+              .groupBy(F.col("row_key").alias("__row"), F.col(source_col).alias("__source"))
+              .agg(F.max("copies").alias("__copies")).where("__copies > 0"))
+    keyed = docs.withColumn("__row", row_key(text_col, id_col))
+    return (keyed.join(copies, (keyed["__row"] == copies["__row"]) & keyed[source_col].eqNullSafe(copies["__source"]))
+            .withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies")))).select(*docs.columns))

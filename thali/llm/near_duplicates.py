@@ -22,7 +22,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from thali.llm import words as W
@@ -199,3 +199,20 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
     return (signed.join(groups, "node", "left")
             .select(F.col("id").alias(id_col), "row_key", "n_shingles",
                     F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id")))
+
+
+def one_per_group(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8,
+                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs``, with all columns, that are left when each group keeps one document.
+
+    The one with the smallest id stays. Rows without words have no duplicates
+    and all stay, except rows that repeat both id and text.
+    """
+    found = near_duplicates(docs, shingle_words, similarity, id_col, text_col)
+    grouped = found.where("n_shingles > 0").groupBy("component_id").agg(
+        F.min_by("row_key", F.struct(F.col(id_col), F.col("row_key"))).alias("__row"))
+    alone = found.where("n_shingles = 0").select(F.col("row_key").alias("__row"))
+    stay = grouped.select("__row").unionByName(alone).distinct()
+    first = Window.partitionBy("__row").orderBy(F.lit(1))
+    return (docs.withColumn("__row", row_key(text_col, id_col)).join(stay, "__row")
+            .withColumn("__copy", F.row_number().over(first)).where("__copy = 1").select(*docs.columns))
