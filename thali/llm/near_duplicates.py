@@ -6,12 +6,13 @@ signatures that differ in fewer than ``2 m`` places must, by the pigeonhole
 principle, have a chunk with at most one difference, so every document is
 filed once for each chunk and each place that may be wrong, under the other
 three values. ``m`` is chosen so that a pair at the wanted similarity exceeds
-that distance with a probability below ``MISS``.
+that distance with a probability below ``MISS``. Sets whose sizes alone rule a
+link out are filed apart.
 
 A bucket of ``k`` documents is never turned into ``k * k`` pairs. Documents
 with equal sets are one node. Nodes are first compared with the nearest of
 the random pivots of their buckets, and joined into components, until that
-finds nothing new. What is then left are buckets that hold more than one
+finds little more. What is then left are buckets that hold more than one
 component; there, the nodes outside the bucket's largest component are
 compared with all others. Every link is confirmed on the full shingle sets.
 """
@@ -26,12 +27,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from thali.llm import words as W
+from thali.llm.membership import packed_texts, unpack
 from thali.llm.rows import row_key
 from thali.operators.components import connected_components
 
 MISS = 1e-5
 #: Pivots that a node is compared with in one round, nearest signatures first.
 NEAREST = 2
+#: A round must confirm this share of its pairs for another one to follow.
+WORTH = 0.1
+#: Set sizes within this factor share a class.
+SIZE_STEP = 1.5
 
 
 def chunk_count(similarity: float) -> int:
@@ -77,8 +83,11 @@ def _symbols(column: pa.Array, chunks: int) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint16).reshape(len(column), 4 * chunks)
 
 
-def _index_keys(chunks: int):
-    """(key, node) for each chunk and each of its places that may differ."""
+def _index_keys(chunks: int, similarity: float):
+    """(key, node) for each chunk and each of its places that may differ, within a class of set sizes."""
+    def size_class(n: np.ndarray) -> np.ndarray:
+        return (np.log(n) / np.log(SIZE_STEP)).astype(np.int64)
+
     def run(batches):
         for batch in batches:
             if not batch.num_rows:
@@ -88,8 +97,14 @@ def _index_keys(chunks: int):
             for wrong in range(4):
                 a, b, c = (s[:, :, i] for i in range(4) if i != wrong)
                 keys.append(((np.arange(chunks) * 4 + wrong) << 48) | (a << 32) | (b << 16) | c)
-            nodes = np.repeat(batch.column("nid").to_numpy(), 4 * chunks)
-            yield pa.RecordBatch.from_arrays([pa.array(np.stack(keys, 2).reshape(-1)), pa.array(nodes)], ["key", "nid"])
+            keys = np.stack(keys, 2).reshape(len(s), -1)
+            nodes, size = batch.column("nid").to_numpy(), batch.column("n_shingles").to_numpy()
+            # The smaller set of a link has at least this share of the larger, which is filed under both sizes.
+            own, least = size_class(size), size_class(np.maximum(size * (similarity - 0.005), 1))
+            for rows, kind in ((slice(None), own), (own != least, least)):
+                filed = keys[rows] + (kind[rows, None] << 56)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(filed.reshape(-1)), pa.array(np.repeat(nodes[rows], 4 * chunks))], ["key", "nid"])
     return run
 
 
@@ -108,7 +123,7 @@ def _confirm(shingle_words: int, percent: int):
     """Keep pairs with 100 * |intersection| >= percent * |union| of their full shingle sets."""
     def run(batches):
         for batch in batches:
-            (da, oa), (db, ob) = W.text_column(batch.column("text_a")), W.text_column(batch.column("text_b"))
+            (da, oa), (db, ob) = (W.text_column(unpack(batch.column(c))) for c in ("text_a", "text_b"))
             for row, end in W.row_ranges(np.diff(oa) + np.diff(ob)):
                 sets = [(r << 52) | v.astype(np.int64) for r, v in (
                     W.distinct(*W.shingles(W.words(W.Texts(row, d[o[row]:o[end]], o[row:end + 1] - o[row])), shingle_words))
@@ -138,15 +153,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
     signed = rows.mapInArrow(_signatures(shingle_words, chunks),
                              f"id {id_type}, row_key binary, n_shingles long, node binary, signature binary").checkpoint()
     nodes = (signed.where("n_shingles > 0").groupBy("node")
-             .agg(F.min("id").alias("least_id"), F.min("row_key").alias("row_key"), F.min("signature").alias("signature"))
+             .agg(F.min("id").alias("least_id"), F.min("row_key").alias("row_key"), F.min("signature").alias("signature"),
+                  F.min("n_shingles").alias("n_shingles"))
              .withColumn("nid", F.monotonically_increasing_id()).checkpoint())
 
-    keys = nodes.select("nid", "signature").mapInArrow(_index_keys(chunks), "key long, nid long")
+    keys = nodes.select("nid", "n_shingles", "signature").mapInArrow(_index_keys(chunks, similarity), "key long, nid long")
     shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
     shared = keys.join(shared, "key").checkpoint()
     near = shared.select("nid").distinct().join(nodes, "nid")
-    texts = (rows.select("row_key", "text").join(near.select("nid", "row_key"), "row_key")
-             .dropDuplicates(["nid"]).select("nid", "text").checkpoint())
+    texts = (packed_texts(rows.select("row_key", "text"), near.select("nid", "row_key"), "row_key")
+             .groupBy("nid").agg(F.first("packed").alias("text")).checkpoint())
     signatures = near.select("nid", "signature").checkpoint()
 
     def within(pairs: DataFrame) -> DataFrame:
@@ -176,12 +192,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
                  .select(F.col("nid").alias("a"), F.col("pivot.nid").alias("b")).distinct())
         best = (within(pairs).groupBy("a")
                 .agg(F.slice(F.sort_array(F.collect_list(F.struct("distance", "b"))), 1, NEAREST).alias("best"))
-                .select("a", F.explode("best").alias("p")).select("a", F.col("p.b").alias("b")))
+                .select("a", F.explode("best").alias("p")).select("a", F.col("p.b").alias("b"))).checkpoint()
         found = confirmed(best)
-        if found.isEmpty():
-            break
         links, turn = links.unionByName(found), turn + 1
         left = placed(links)
+        if found.count() <= WORTH * best.count():
+            break
 
     if not left.isEmpty():
         sizes = left.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
