@@ -9,6 +9,7 @@ from thali.llm.decontamination import benchmark_passages
 from thali.llm.mixing import mix_sources
 from thali.llm.near_duplicates import near_duplicates
 from thali.llm.quality_rules import judge_documents
+from thali.llm.repeated_passages import remove_repeated
 from thali.llm.resampling import resample
 from thali.llm.rows import text_bytes, whole_text
 from thali.llm.sharding import numbered, shard_documents
@@ -81,3 +82,8 @@ def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The benchmark items that documents hold, with place and similarity."""
     return benchmark_passages(read(spark, data_dir), read(spark, data_dir, "benchmark"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document loses when passages of 200 bytes that repeat in the corpus are removed."""
+    return remove_repeated(read(spark, data_dir))
