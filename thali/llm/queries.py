@@ -9,6 +9,7 @@ from thali.llm.decontamination import benchmark_passages
 from thali.llm.mixing import mix_sources
 from thali.llm.near_duplicates import near_duplicates
 from thali.llm.quality_rules import judge_documents
+from thali.llm.personal_data import KINDS, find_personal_data
 from thali.llm.repeated_passages import remove_repeated
 from thali.llm.resampling import resample
 from thali.llm.rows import text_bytes, whole_text
@@ -87,3 +88,14 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every document loses when passages of 200 bytes that repeat in the corpus are removed."""
     return remove_repeated(read(spark, data_dir))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data of every document by kind, and the terms near it that reveal it."""
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(
+        ":", F.get(F.array(*map(F.lit, KINDS)), s["kind"]), s["start"].cast("string"), s["end"].cast("string"))), ",")
+    plain = F.transform("terms", lambda t: F.struct(t["start"].alias("start"), t["kind"].alias("kind"), t["end"].alias("end")))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == KINDS.index(kind))).cast("long").alias(f"n_{kind}")
+    return find_personal_data(read(spark, data_dir)).select(
+        "doc_id", *map(count, ["email", "ip", "card", "phone"]), F.sha2(written(F.col("spans")), 256).alias("base_sha256"),
+        written(F.sort_array(F.concat("spans", plain))).alias("spans"), F.size("terms").alias("n_terms"))
