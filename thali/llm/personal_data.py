@@ -179,8 +179,8 @@ def sanitised(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -
 
     @F.udf("string")
     def masked(text, spans, terms):
-        return mask(text, spans, terms)
+        return mask(text, spans, terms) if spans else text
 
     return (docs.withColumn("__row", row_key(text_col, id_col)).join(found, "__row", "left")
-            .withColumn(text_col, F.when(F.col("__spans").isNotNull(), masked(text_col, "__spans", "__terms")).otherwise(F.col(text_col)))
+            .withColumn(text_col, masked(text_col, "__spans", "__terms"))
             .select(*docs.columns))

@@ -94,7 +94,7 @@ def resample(docs: DataFrame, labels: DataFrame, share: float | None = None, see
             weights = []
             for texts in W.slices(batch.column("text")):
                 row, bucket = _ngrams(texts)
-                weights.append(np.bincount(row, ratio[bucket], len(texts)))
+                weights.append(np.bincount(row, ratio[bucket], len(texts)).astype(float))
             if weights:
                 yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("row_key"), pa.array(np.concatenate(weights))],
                                                  ["id", "row_key", "log_weight"])
