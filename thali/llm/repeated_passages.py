@@ -64,14 +64,26 @@ def runs(texts: W.Texts, length: int, gram: int) -> tuple[np.ndarray, ...]:
     return row[first], first, last, value[pointer], whole
 
 
-def _found_runs(length: int, gram: int):
-    """Runs of each text: bucket, run, and a place where it occurs."""
+def _buckets(length: int, gram: int):
+    """How many runs of the texts fall into each bucket."""
+    def run(batches):
+        for batch in batches:
+            for texts in W.slices(batch.column("text")):
+                bucket, n = np.unique(runs(texts, length, gram)[3], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(bucket.view(np.int64)), pa.array(n)], ["bucket", "n"])
+    return run
+
+
+def _found_runs(length: int, gram: int, shared):
+    """Runs in buckets that others may share: bucket, run, and a place where it occurs."""
     def run(batches):
         for batch in batches:
             keys = batch.column("text_key")
             for texts in W.slices(batch.column("text")):
                 row, first, last, bucket, whole = runs(texts, length, gram)
-                _, once, count = np.unique(whole, return_index=True, return_counts=True)
+                hit = np.flatnonzero(shared.value.may_hold(bucket))
+                _, once, count = np.unique(whole[hit], return_index=True, return_counts=True)
+                once = hit[once]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(bucket[once].view(np.int64)), pa.array(whole[once].view(np.int64)), pa.array(count),
                      keys.take(pa.array(texts.first_row + row[once])), pa.array(first[once] - texts.offsets[row[once]]),
@@ -156,11 +168,15 @@ def remove_repeated(docs: DataFrame, length: int = 200, gram: int = GRAM, id_col
                         F.sha2(whole_text(text_col), 256).alias("whole")).checkpoint()
     copies = light.groupBy("text_key").agg(F.count(F.lit(1)).alias("copies"), F.first("n_bytes").alias("n_bytes"))
 
-    found = (texts.mapInArrow(_found_runs(length, gram), "bucket long, run long, n long, text_key binary, first long, strings long")
-             .groupBy("bucket", "run").agg(F.sum("n").alias("n"), F.min(F.struct("text_key", "first", "strings")).alias("place")))
-    # One row for each different run; those alone in their bucket are dropped before anything is stored.
-    buckets = found.groupBy("bucket").agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("kinds"), F.min("n").alias("least")).where("total > 1")
-    repeated = found.join(buckets, "bucket").select("run", "n", "place.*", ((F.col("kinds") > 1) & (F.col("least") == 1)).alias("mixed")).checkpoint()
+    shared = (texts.mapInArrow(_buckets(length, gram), "bucket long, n long").groupBy("bucket")
+              .agg(F.sum("n").alias("n")).where("n > 1").select("bucket"))
+    shared = context.broadcast(Bitmap(shared))
+    # One row for each different run of a bucket that may have others.
+    found = (texts.mapInArrow(_found_runs(length, gram, shared), "bucket long, run long, n long, text_key binary, first long, strings long")
+             .groupBy("bucket", "run").agg(F.sum("n").alias("n"), F.min(F.struct("text_key", "first", "strings")).alias("place"))).checkpoint()
+    mixed = (found.groupBy("bucket").agg(F.count(F.lit(1)).alias("kinds"), F.min("n").alias("least"))
+             .where("kinds > 1 and least = 1").select("bucket", F.lit(True).alias("mixed")))
+    repeated = found.join(mixed, "bucket", "left").where("mixed or n > 1").select("run", "n", "place.*", "mixed")
 
     spoken = repeated.where("mixed").groupBy("text_key").agg(F.collect_list(F.struct("run", "n", "first", "strings")).alias("runs"))
     strings = (packed_texts(texts, spoken, "text_key").dropDuplicates(["text_key"])
