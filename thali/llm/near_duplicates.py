@@ -14,7 +14,9 @@ with equal sets are one node. Nodes are first compared with the nearest of
 the random pivots of their buckets, and joined into components, until that
 finds little more. What is then left are buckets that hold more than one
 component; there, the nodes outside the bucket's largest component are
-compared with all others. Every link is confirmed on the full shingle sets.
+compared with all others. Pairs whose bitmap sketches differ in more bits than a
+link allows their sets to differ are dropped, which loses none; every link is
+confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -36,6 +38,8 @@ MISS = 1e-5
 NEAREST = 2
 #: A round must confirm this share of its pairs for another one to follow.
 WORTH = 0.1
+#: Bits of the sketch that tells how far apart two sets are at least.
+SKETCH = 2048
 #: Set sizes within this factor share a class.
 SIZE_STEP = 1.5
 
@@ -68,9 +72,11 @@ def _signatures(shingle_words: int, chunks: int):
                     for k, seed in enumerate(seeds):
                         least = np.minimum.reduceat((value ^ (seed >> np.uint64(7))) * seed, first)
                         signature[full, k] = W.mix(least) & np.uint64(0xFFFF)
+                bits = np.zeros((len(texts), SKETCH), bool)
+                bits[row, value & np.uint64(SKETCH - 1)] = True
                 out["n_shingles"].append(count)
                 out["node"] += [r.tobytes() for r in sets]
-                out["signature"] += [r.tobytes() for r in signature]
+                out["signature"] += [r.tobytes() + b.tobytes() for r, b in zip(signature, np.packbits(bits, 1))]
             if out["n_shingles"]:
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("id"), batch.column("row_key"), pa.array(np.concatenate(out["n_shingles"]), pa.int64()),
@@ -79,8 +85,10 @@ def _signatures(shingle_words: int, chunks: int):
     return run
 
 
-def _symbols(column: pa.Array, chunks: int) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint16).reshape(len(column), 4 * chunks)
+def _symbols(column: pa.Array, chunks: int) -> tuple[np.ndarray, np.ndarray]:
+    """The minimum hashes and the sketch of each signature."""
+    raw = np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), -1)
+    return np.ascontiguousarray(raw[:, :8 * chunks]).view(np.uint16), raw[:, 8 * chunks:]
 
 
 def _index_keys(chunks: int, similarity: float):
@@ -92,7 +100,7 @@ def _index_keys(chunks: int, similarity: float):
         for batch in batches:
             if not batch.num_rows:
                 continue
-            s = _symbols(batch.column("signature"), chunks).astype(np.int64).reshape(-1, chunks, 4)
+            s = _symbols(batch.column("signature"), chunks)[0].astype(np.int64).reshape(-1, chunks, 4)
             keys = []
             for wrong in range(4):
                 a, b, c = (s[:, :, i] for i in range(4) if i != wrong)
@@ -108,14 +116,18 @@ def _index_keys(chunks: int, similarity: float):
     return run
 
 
-def _distances(chunks: int):
-    """Keep pairs whose signatures differ in fewer than 2 * chunks places."""
+def _distances(chunks: int, similarity: float):
+    """Keep pairs that differ in fewer than 2 * chunks places, and in no more shingles than a link allows."""
+    allowed = (1 - similarity + 0.005) / (1 + similarity - 0.005)
+
     def run(batches):
         for batch in batches:
             if batch.num_rows:
-                far = (_symbols(batch.column("sig_a"), chunks) != _symbols(batch.column("sig_b"), chunks)).sum(1)
+                (a, bits_a), (b, bits_b) = (_symbols(batch.column(c), chunks) for c in ("sig_a", "sig_b"))
+                far, apart = (a != b).sum(1), np.bitwise_count(bits_a ^ bits_b).sum(1, dtype=np.int64)
+                near = (far < 2 * chunks) & (apart <= allowed * (batch.column("n_a").to_numpy() + batch.column("n_b").to_numpy()))
                 yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(far, pa.int64())],
-                                                 ["a", "b", "distance"]).filter(pa.array(far < 2 * chunks))
+                                                 ["a", "b", "distance"]).filter(pa.array(near))
     return run
 
 
@@ -163,11 +175,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
     near = shared.select("nid").distinct().join(nodes, "nid")
     texts = (packed_texts(rows.select("row_key", "text"), near.select("nid", "row_key"), "row_key")
              .groupBy("nid").agg(F.first("packed").alias("text")).checkpoint())
-    signatures = near.select("nid", "signature").checkpoint()
+    signatures = near.select("nid", "n_shingles", "signature").checkpoint()
 
     def within(pairs: DataFrame) -> DataFrame:
-        side = lambda n: signatures.select(F.col("nid").alias(n), F.col("signature").alias(f"sig_{n}"))
-        return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_distances(chunks), "a long, b long, distance long")
+        side = lambda n: signatures.select(F.col("nid").alias(n), F.col("n_shingles").alias(f"n_{n}"), F.col("signature").alias(f"sig_{n}"))
+        return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_distances(chunks, similarity), "a long, b long, distance long")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         side = lambda n: texts.select(F.col("nid").alias(n), F.col("text").alias(f"text_{n}"))
