@@ -45,3 +45,10 @@ def test_clusters_match_brute_force(spark):
     assert got == brute(list(got))
     assert got["paner tikka"][0] == "paneer tika"
     assert got["dosa"] == ("dosa", 1)
+
+
+def test_long_chain_is_one_cluster(spark):
+    # Each name differs from the next in one character, so only the whole chain links its ends.
+    names = ["a" * (140 - k) + "b" * k for k in range(140)]
+    got = dish_spelling_clusters(spark.createDataFrame([(n,) for n in names], "dish_name string")).collect()
+    assert {(r.cluster_key, r.cluster_size) for r in got} == {("a" * 140, 140)}

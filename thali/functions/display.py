@@ -9,6 +9,16 @@ def round2(col) -> Column:
     return F.round(F.col(col) if isinstance(col, str) else col, 2)
 
 
+def exact_mean(values, count=None) -> Column:
+    """Mean of a decimal column in an aggregation, or of a sum and its count; NULL without values.
+
+    The quotient keeps 14 decimals, where ``avg`` rounds to four more than its
+    input has, so that rounding it once more, or taking its floor, is right.
+    """
+    total, n = (F.sum(values), F.count(values)) if count is None else (F.col(values), F.col(count))
+    return F.try_divide(total.cast("decimal(30,6)"), n)
+
+
 def inr_millions(total) -> Column:
     """``1234125000.00`` -> ``1,234.13 INR Million``. Rounded before formatting,
     so ``format_number``'s half-even rule never applies."""

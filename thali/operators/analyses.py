@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from thali.functions.dates import day_name
-from thali.functions.display import percent
+from thali.functions.display import exact_mean, percent
 from thali.functions.text import COLLATION, collated
 from thali.operators.star import Star
 
@@ -166,7 +166,7 @@ def dish_orders(star: Star) -> DataFrame:
 def cuisine_performance(star: Star) -> DataFrame:
     """Orders and mean rating per category; unrated rows count as orders only."""
     agg = star.fact.groupBy("category_id").agg(_count().alias("total_orders"),
-                                               F.avg("rating").alias("avg_rating"))
+                                               exact_mean("rating").alias("avg_rating"))
     return (agg.join(star.dim_category, "category_id")
             .select("category", F.col("total_orders").cast("long"),
                     F.round("avg_rating", 2).cast("decimal(5,2)").alias("avg_rating"))
@@ -212,11 +212,11 @@ def rating_distribution(star: Star) -> DataFrame:
 def rating_vs_demand(star: Star) -> DataFrame:
     """Dishes grouped by whole-star mean rating with their mean orders per dish."""
     per_dish = (star.fact.groupBy("dish_id")
-                .agg(_count().alias("orders"), F.avg("rating").alias("mean_rating"))
+                .agg(_count().alias("orders"), exact_mean("rating").alias("mean_rating"))
                 .where(F.col("mean_rating").isNotNull()))
     return (per_dish.groupBy(F.floor("mean_rating").cast("int").alias("rating_band"))
             .agg(F.count(F.lit(1)).alias("dishes"),
-                 F.round(F.avg(F.col("orders").cast("decimal(20,0)")), 2).cast("decimal(20,2)")
+                 F.round(exact_mean("orders"), 2).cast("decimal(20,2)")
                  .alias("avg_orders_per_dish"))
             .orderBy("rating_band"))
 
@@ -260,8 +260,8 @@ def restaurant_scorecard(star: Star, collation: str = COLLATION) -> DataFrame:
         F.sum("n").alias("total_orders"), F.sum("rev").alias("rev"), F.sum("n_price").alias("n_price"),
         F.sum("sum_rating").alias("sum_rating"), F.sum("n_rating").alias("n_rating"),
         F.count_distinct("city_key").alias("cities"))
-    avg_price = F.round(F.try_divide(F.col("rev").cast("decimal(30,6)"), F.col("n_price")), 2)
-    avg_rating = F.round(F.try_divide(F.col("sum_rating").cast("decimal(30,6)"), F.col("n_rating")), 2)
+    avg_price = F.round(exact_mean("rev", "n_price"), 2)
+    avg_rating = F.round(exact_mean("sum_rating", "n_rating"), 2)
     return (agg.join(star.dim_restaurant, "restaurant_id")
             .select("restaurant_name", F.col("total_orders").cast("long"),
                     F.col("rev").cast(REVENUE_TYPE).alias("total_revenue"),

@@ -6,7 +6,6 @@ Greenwald-Khanna summaries (``percentile_approx``) for quantiles, and
 Misra-Gries counters for frequent items.
 """
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,37 +37,18 @@ def approx_price_quantiles(star: Star, accuracy: int = 10000) -> DataFrame:
         "category", *[F.col("q")[i].cast("decimal(10,2)").alias(n) for i, n in enumerate(["p50", "p90", "p99"])])
 
 
-def _misra_gries(column: str, k: int):
-    """Per-task Misra-Gries summary of ``column``: at most ``k`` counters, each an
-    underestimate by no more than (rows of the task) / (k + 1)."""
-    def summarise(batches):
-        counters = pd.Series(dtype="int64")
-        for batch in batches:
-            counts = batch[column].value_counts()
-            counters = counters.add(counts, fill_value=0)
-            if len(counters) > k:
-                cut = counters.nlargest(k + 1).iloc[-1]
-                counters = counters[counters > cut] - cut
-        if len(counters):
-            yield pd.DataFrame({column: counters.index.astype("int64"), "count": counters.values.astype("int64")})
-    return summarise
+def approx_heavy_hitters(star: Star, share: float = 0.01, tracked: int = 8192) -> DataFrame:
+    """Restaurants with at least about ``share`` of all orders, with approximate counts, from one pass.
 
-
-def approx_heavy_hitters(star: Star, share: float = 0.01, k: int = 1000) -> DataFrame:
-    """Restaurants with at least ``share`` of all orders, with approximate counts.
-
-    Each task keeps at most ``k`` counters. Summed over tasks, a counter is
-    short of the true count by at most N / (k + 1), so reporting estimates of
-    at least ``share * N - N / (k + 1)`` misses no restaurant at ``share``.
+    The sketch tracks ``tracked`` restaurants in bounded memory. Its counts are
+    off by less than five orders in ``tracked``, which the cutoff allows for.
     """
-    summaries = star.fact.select("restaurant_id").mapInPandas(
-        _misra_gries("restaurant_id", k), "restaurant_id long, count long")
-    est = summaries.groupBy("restaurant_id").agg(F.sum("count").alias("est_orders"))
-    n = star.fact.count()
-    cutoff = n * share - n / (k + 1)
-    return (est.where(F.col("est_orders") >= F.lit(cutoff))
-            .join(star.dim_restaurant, "restaurant_id")
-            .select("restaurant_name", F.col("est_orders").cast("long")))
+    found = star.fact.agg(F.count(F.lit(1)).alias("n"),
+                          F.expr(f"approx_top_k(restaurant_id, {round(2 / share)}, {tracked})").alias("top"))
+    return (found.select("n", F.explode("top").alias("t"))
+            .where(F.col("t.count") >= F.col("n") * (share - 5 / tracked))
+            .select(F.col("t.item").alias("restaurant_id"), F.col("t.count").alias("est_orders"))
+            .join(star.dim_restaurant, "restaurant_id").select("restaurant_name", F.col("est_orders").cast("long")))
 
 
 def sampled_monthly_orders(star: Star, fraction: float = 0.01, seed: int = 20240101) -> DataFrame:

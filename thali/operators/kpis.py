@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thali.functions.display import inr_millions, inr_plain
+from thali.functions.display import exact_mean, inr_millions, inr_plain
 
 
 def _total_orders():
@@ -15,11 +15,11 @@ def _total_revenue():
 
 
 def _average_price():
-    return inr_plain(F.avg("price_inr")).alias("average_price")
+    return inr_plain(exact_mean("price_inr")).alias("average_price")
 
 
 def _average_rating():
-    return F.round(F.avg("rating"), 2).cast("decimal(5,2)").alias("average_rating")
+    return F.round(exact_mean("rating"), 2).cast("decimal(5,2)").alias("average_rating")
 
 
 def total_orders(fact: DataFrame) -> DataFrame:

@@ -5,16 +5,15 @@ optimal-string-alignment distance is at most one. Links are found without
 comparing names pairwise:
 
 * substitution at position ``i``: both names, with character ``i`` deleted,
-  give the same string. Names sharing (deleted string, ``i``, length) are
-  joined to one *group node*, so a large group costs one edge per member;
+  give the same string. Names sharing (deleted string, ``i``) are
+  linked to the smallest of them, so a large group costs one link per member;
 * insertion or deletion: a name with one character deleted equals another
   name (an equi-join of deletion variants with the names);
 * adjacent swap: a name with characters ``i, i+1`` swapped equals another
   name (an equi-join again).
 
-Clusters are the connected components of this graph, found by iterated
-minimum-label propagation; each round is a join and an aggregation with
-map-side combine, and its result is checkpointed to cut the lineage.
+Clusters are the connected components of this graph. Its links are stored
+once, without groups of a single name.
 """
 
 import unicodedata
@@ -24,6 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from thali.operators.components import connected_components
+
 MIN_LENGTH = 6
 
 
@@ -50,15 +51,14 @@ def _edges(keys: DataFrame) -> DataFrame:
         "dish_key", F.explode(F.sequence(F.lit(1), F.length("dish_key"))).alias("i")
     ).select("dish_key", "i", F.concat(F.expr("substring(dish_key, 1, i - 1)"),
                                        F.expr("substring(dish_key, i + 1)")).alias("variant"))
-    # Substitutions: one group node per (variant, position, length).
-    group_edges = dels.select(
-        F.concat(F.lit("g\u0000"), F.col("i").cast("string"), F.lit("\u0000"), F.col("variant")).alias("dst"),
-        F.concat(F.lit("n\u0000"), F.col("dish_key")).alias("src"))
+    # Substitutions: every name of a group (variant, position, length) is linked to the group's smallest.
+    group = [F.col("variant"), F.col("i")]
+    least = dels.groupBy(*group).agg(F.min("dish_key").alias("dst"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    group_edges = dels.join(least, ["variant", "i"]).select(F.col("dish_key").alias("src"), "dst")
     # Insertions and deletions: a deletion variant that is itself a name.
     names = long_keys.select(F.col("dish_key").alias("other"))
     indel = dels.join(names, dels.variant == names.other).select(
-        F.concat(F.lit("n\u0000"), F.col("dish_key")).alias("src"),
-        F.concat(F.lit("n\u0000"), F.col("other")).alias("dst"))
+        F.col("dish_key").alias("src"), F.col("other").alias("dst"))
     # Adjacent swaps.
     swaps = long_keys.select(
         "dish_key", F.explode(F.sequence(F.lit(1), F.length("dish_key") - 1)).alias("i")
@@ -66,42 +66,14 @@ def _edges(keys: DataFrame) -> DataFrame:
         F.expr("substring(dish_key, 1, i - 1)"), F.expr("substring(dish_key, i + 1, 1)"),
         F.expr("substring(dish_key, i, 1)"), F.expr("substring(dish_key, i + 2)")).alias("swapped"))
     swap_edges = swaps.join(names, (swaps.swapped == names.other) & (swaps.dish_key != names.other)).select(
-        F.concat(F.lit("n\u0000"), F.col("dish_key")).alias("src"),
-        F.concat(F.lit("n\u0000"), F.col("other")).alias("dst"))
-    one_way = group_edges.unionByName(indel).unionByName(swap_edges)
-    return one_way.unionByName(one_way.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-
-
-def connected_min_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Label every node with the smallest non-NULL initial label in its component.
-
-    ``nodes``: (node, label) with label NULL for nodes that only connect
-    others; ``edges``: (src, dst) in both directions.
-    """
-    labels = nodes.checkpoint()
-    for _ in range(max_rounds):
-        offered = (edges.join(labels.where(F.col("label").isNotNull()), edges.src == labels.node)
-                   .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("offer")))
-        updated = (labels.join(offered, "node", "left")
-                   .select("node", F.least("label", "offer").alias("label"),
-                           (F.col("offer").isNotNull() & (F.col("label").isNull() | (F.col("offer") < F.col("label"))))
-                           .alias("changed"))).checkpoint()
-        labels = updated.select("node", "label")
-        if updated.where("changed").limit(1).count() == 0:
-            break
-    return labels
+        F.col("dish_key").alias("src"), F.col("other").alias("dst"))
+    return group_edges.unionByName(indel).unionByName(swap_edges)
 
 
 def dish_spelling_clusters(clean: DataFrame) -> DataFrame:
     """One row per normalised dish name: its cluster key (smallest name) and cluster size."""
-    keys = dish_keys(clean)
-    edges = _edges(keys)
-    name_nodes = keys.select(F.concat(F.lit("n\u0000"), F.col("dish_key")).alias("node"),
-                             F.col("dish_key").alias("label"))
-    group_nodes = (edges.select(F.col("src").alias("node")).where(F.col("node").startswith("g\u0000"))
-                   .distinct().select("node", F.lit(None).cast("string").alias("label")))
-    labels = connected_min_labels(name_nodes.unionByName(group_nodes), edges)
-    named = labels.where(F.col("node").startswith("n\u0000")).select(
-        F.expr("substring(node, 3)").alias("dish_key"), F.col("label").alias("cluster_key"))
+    keys = dish_keys(clean).checkpoint()
+    found = connected_components(_edges(keys)).toDF("dish_key", "component")
+    named = keys.join(found, "dish_key", "left").select("dish_key", F.coalesce("component", "dish_key").alias("cluster_key"))
     sizes = named.groupBy("cluster_key").agg(F.count(F.lit(1)).alias("cluster_size"))
     return named.join(sizes, "cluster_key").select("dish_key", "cluster_key", "cluster_size")

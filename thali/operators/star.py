@@ -104,15 +104,15 @@ def fact_orders(clean_with_ids: DataFrame, dim_date: DataFrame, location: DataFr
         "rating_count", "location_id", "restaurant_id", "category_id", "dish_id")
 
 
-def star_join(star: Star) -> DataFrame:
-    """The fact joined to all five dimensions, one wide row per order, each key once."""
+def star_join(star: Star, *more: str) -> DataFrame:
+    """The fact joined to all five dimensions, one wide row per order, each key once; ``more`` fact columns follow."""
     wide = (star.fact
             .join(star.dim_date, "date_id")
             .join(star.dim_location, "location_id")
             .join(star.dim_restaurant, "restaurant_id")
             .join(star.dim_category, "category_id")
             .join(star.dim_dish, "dish_id"))
-    return wide.select(*STAR_JOIN_COLUMNS)
+    return wide.select(*STAR_JOIN_COLUMNS, *more)
 
 
 def key_violations(star: Star) -> DataFrame:

@@ -32,8 +32,7 @@ def store_reports(star: Star, store: TableStore) -> DataFrame:
     """Write each report as a table (replacing earlier versions); one row per report with its size."""
     counts = []
     for name, build in REPORTS.items():
-        # A single output file per report: reports are small and read whole.
-        stored = store.write(build(star).coalesce(1), name)
+        stored = store.write(build(star), name)
         counts.append(stored.agg(F.count(F.lit(1)).alias("row_count"))
                       .select(F.lit(name).alias("report_name"), "row_count"))
     out = counts[0]

@@ -8,7 +8,6 @@ with real sizes (small lookups are broadcast by size, large ones shuffled).
 
 from __future__ import annotations
 
-import os
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +25,7 @@ from thali.schemas import (
     DIM_RESTAURANT_SCHEMA, ORDER_COLUMNS, TEXT_COLUMNS,
 )
 from thali.sources.orders import read_order_rows
-from thali.sources.store import TableStore
+from thali.sources.store import TableStore, input_version
 
 DIM_COLUMNS = {
     "dim_date": [f.name for f in DIM_DATE_SCHEMA.fields],
@@ -99,7 +98,7 @@ def table_counts(star: Star) -> DataFrame:
 class Warehouse:
     """The stored build over one input folder, made step by step on demand.
 
-    One instance per session and input folder: the raw spelling map, the
+    One instance per session and version of the input files: the raw spelling map, the
     clean table and the star are each built once and then read from storage.
     """
 
@@ -115,7 +114,9 @@ class Warehouse:
 
     @classmethod
     def of(cls, spark: SparkSession, data_dir: str, collation: str = COLLATION) -> "Warehouse":
-        key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), collation)
+        # Replaced input files lead to a new build.
+        version = input_version(spark, data_dir, "order_rows")
+        key = (spark.sparkContext.applicationId, data_dir, version, collation)
         with cls._lock:
             if key not in cls._instances:
                 cls._instances[key] = cls(spark, data_dir, collation)

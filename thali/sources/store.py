@@ -40,6 +40,16 @@ def dataset_tag(data_dir: str) -> str:
     return f"{base or 'data'}_{digest}".lower()
 
 
+def input_version(spark: SparkSession, data_dir: str, *tables: str) -> str:
+    """Changes whenever a file of the named input tables does (name, size or time)."""
+    found = []
+    for table in tables:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{data_dir}/{table}.parquet")
+        files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        found += sorted((f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in files.listStatus(path))
+    return hashlib.sha1(repr(found).encode()).hexdigest()[:12]
+
+
 class TableStore:
     """Parquet tables of one warehouse build, registered in a catalog database."""
 
@@ -58,6 +68,12 @@ class TableStore:
         location = f"{shared_root(spark)}/thali/{purpose}/{tag}/{run}"
         return cls(spark, location, database=f"thali_{purpose}_{tag}")
 
+    @classmethod
+    def lasting(cls, spark: SparkSession, data_dir: str, purpose: str, *tables: str) -> "TableStore":
+        """The store of a job that goes on where an earlier run stopped, as long as its input files are the same."""
+        version = input_version(spark, data_dir, *tables)
+        return cls(spark, f"{shared_root(spark)}/thali/{purpose}/{dataset_tag(data_dir)}/{version}")
+
     def path(self, name: str) -> str:
         return f"{self.location}/{name}"
 
