@@ -13,10 +13,12 @@ A bucket of ``k`` documents is never turned into ``k * k`` pairs. Documents
 with equal sets are one node. Nodes are first compared with the nearest of
 the random pivots of their buckets, and joined into components, until that
 finds little more. What is then left are buckets that hold more than one
-component; there, the nodes outside the bucket's largest component are
-compared with all others. Pairs whose bitmap sketches differ in more bits than a
-link allows their sets to differ are dropped, which loses none; every link is
-confirmed on the full shingle sets.
+component, mostly of documents that have a passage in common and little else.
+Their nodes are filed anew under their rarest shingles, as many as two sets must
+have for a link to be sure to share one, and those outside a shingle's largest
+component are compared with its others. Pairs whose bitmap sketches differ in
+more bits than a link allows their sets to differ are dropped, which loses none;
+every link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from thali.llm import words as W
-from thali.llm.membership import packed_texts, unpack
+from thali.llm.membership import Bitmap, packed_texts, unpack
 from thali.llm.rows import row_key
 from thali.operators.components import connected_components
 
@@ -37,9 +39,11 @@ MISS = 1e-5
 #: Pivots that a node is compared with in one round, nearest signatures first.
 NEAREST = 2
 #: A round must confirm this share of its pairs for another one to follow.
-WORTH = 0.1
+WORTH = 0.5
 #: Bits of the sketch that tells how far apart two sets are at least.
 SKETCH = 2048
+#: A shingle is the rarer the fewer of these numbers of nodes it exceeds.
+OFTEN = (1, 4, 16, 64, 256)
 #: Set sizes within this factor share a class.
 SIZE_STEP = 1.5
 
@@ -147,6 +151,36 @@ def _confirm(shingle_words: int, percent: int):
     return run
 
 
+def _node_shingles(shingle_words: int):
+    """How many nodes of a batch hold each shingle."""
+    def run(batches):
+        for batch in batches:
+            for texts in W.slices(unpack(batch.column("text"))):
+                value, n = np.unique(W.distinct(*W.shingles(W.words(texts), shingle_words))[1], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(value.view(np.int64)), pa.array(n)], ["shingle", "n"])
+    return run
+
+
+def _rarest_shingles(shingle_words: int, percent: int, often):
+    """The rarest shingles of each node, one more than a linked set may lack, and how many are as common or more so."""
+    def run(batches):
+        for batch in batches:
+            nodes = batch.column("nid").to_numpy()
+            for texts in W.slices(unpack(batch.column("text"))):
+                row, value = W.distinct(*W.shingles(W.words(texts), shingle_words))
+                level = sum(bitmap.value.may_hold(value).astype(np.int64) for bitmap in often)
+                order = np.lexsort((W.mix(value), level, row))
+                size = np.bincount(row, minlength=len(texts))
+                place = np.arange(len(row)) - np.repeat(np.cumsum(size) - size, size)
+                # A shingle of level 0 is in no other set.
+                filed_at = (place <= np.repeat(size * (100 - percent) // 100, size)) & (level[order] > 0)
+                filed = order[filed_at]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(value[filed].view(np.int64)), pa.array(nodes[texts.first_row + row[filed]]),
+                     pa.array(size[row[filed]]), pa.array((size[row] - place)[filed_at])], ["key", "nid", "size", "ahead"])
+    return run
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The group of each document: ``(doc id, row_key, n_shingles, component_id)``, one row per input row.
@@ -159,7 +193,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
     with nothing: their component is their own id. Repeated rows share a
     group. An empty table gives an empty result; other columns are ignored.
     """
-    spark, chunks = docs.sparkSession, chunk_count(similarity)
+    spark, chunks, percent = docs.sparkSession, chunk_count(similarity), round(100 * similarity)
     id_type = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.col(id_col).alias("id"), row_key(text_col, id_col).alias("row_key"), F.col(text_col).alias("text"))
     signed = rows.mapInArrow(_signatures(shingle_words, chunks),
@@ -184,7 +218,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
     def confirmed(pairs: DataFrame) -> DataFrame:
         side = lambda n: texts.select(F.col("nid").alias(n), F.col("text").alias(f"text_{n}"))
         return (pairs.select("a", "b").join(side("a"), "a").join(side("b"), "b")
-                .mapInArrow(_confirm(shingle_words, round(100 * similarity)), "a long, b long").checkpoint())
+                .mapInArrow(_confirm(shingle_words, percent), "a long, b long").checkpoint())
 
     def placed(links: DataFrame) -> DataFrame:
         """Members of buckets that hold several components of ``links``."""
@@ -212,11 +246,22 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
             break
 
     if not left.isEmpty():
+        unsettled = left.select("nid", "component").distinct().checkpoint()
+        sets = texts.join(unsettled, "nid", "left_semi").checkpoint()
+        counts = (sets.select("text").mapInArrow(_node_shingles(shingle_words), "shingle long, n long")
+                  .groupBy("shingle").agg(F.sum("n").alias("n")).where("n > 1").checkpoint())
+        often = [spark.sparkContext.broadcast(Bitmap(counts.where(F.col("n") > n).select("shingle"))) for n in OFTEN]
+        left = (sets.mapInArrow(_rarest_shingles(shingle_words, percent, often), "key long, nid long, size long, ahead long")
+                .join(unsettled, "nid").checkpoint())
         sizes = left.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
-        largest = sizes.groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("largest"))
+        largest = (sizes.groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("largest"),
+                                            F.count(F.lit(1)).alias("components")).where("components > 1"))
         outside = (left.join(largest, "key").where("component <> largest")
-                   .select("key", F.col("nid").alias("a"), F.col("component").alias("ca")))
-        rest = (outside.join(left, "key").where("ca <> component")
+                   .select(F.col("key").alias("shared"), F.col("nid").alias("a"), F.col("component").alias("ca"), F.col("size").alias("size_a"),
+                           F.col("ahead").alias("ahead_a")))
+        # From the first shingle that two sets share, both must go on for as long as a link needs.
+        enough = f"{percent} * (size_a + size) <= {100 + percent} * least(ahead_a, ahead)"
+        rest = (outside.join(left, F.expr(f"shared = key and ca <> component and {enough}"))
                 .select(F.least("a", "nid").alias("a"), F.greatest("a", "nid").alias("b")).distinct())
         links = links.unionByName(confirmed(within(rest)))
 
