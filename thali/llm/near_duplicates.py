@@ -11,9 +11,8 @@ link out are filed apart.
 
 A bucket of ``k`` documents is never turned into ``k * k`` pairs. Documents
 with equal sets are one node. Nodes are first compared with the nearest of
-the random pivots of their buckets, and joined into components, until that
-finds little more. What is then left are buckets that hold more than one
-component, mostly of documents that have a passage in common and little else.
+the random pivots of their buckets, and joined into components. What is then
+left are buckets that hold more than one component, mostly of documents that have a passage in common and little else.
 Their nodes are filed anew under their rarest shingles, as many as two sets must
 have for a link to be sure to share one, and those outside a shingle's largest
 component are compared with its others. Pairs whose bitmap sketches differ in
@@ -36,10 +35,8 @@ from thali.llm.rows import row_key
 from thali.operators.components import connected_components
 
 MISS = 1e-5
-#: Pivots that a node is compared with in one round, nearest signatures first.
+#: Pivots that a node's text is compared with, nearest signatures first.
 NEAREST = 2
-#: A round must confirm this share of its pairs for another one to follow.
-WORTH = 0.5
 #: Bits of the sketch that tells how far apart two sets are at least.
 SKETCH = 2048
 #: A shingle is the rarer the fewer of these numbers of nodes it exceeds.
@@ -220,48 +217,40 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
         return (pairs.select("a", "b").join(side("a"), "a").join(side("b"), "b")
                 .mapInArrow(_confirm(shingle_words, percent), "a long, b long").checkpoint())
 
-    def placed(links: DataFrame) -> DataFrame:
-        """Members of buckets that hold several components of ``links``."""
+    def unsettled(links: DataFrame) -> DataFrame:
+        """Nodes of buckets that hold several components of ``links``, with their component."""
         named = connected_components(links).toDF("nid", "component")
         members = (shared.join(named, "nid", "left")
-                   .select("key", "nid", F.coalesce("component", "nid").alias("component")))
+                   .select("key", "nid", F.coalesce("component", "nid").alias("component"))).checkpoint()
         mixed = (members.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y"))
                  .where("x < y").select("key"))
-        return members.join(mixed, "key").checkpoint()
-
-    links = spark.createDataFrame([], "a long, b long")
-    left, turn = shared.withColumn("component", F.col("nid")), 0
-    while True:
-        pivots = left.groupBy("key").agg(
-            F.min_by(F.struct("nid", "component"), F.xxhash64("key", "nid", F.lit(turn))).alias("pivot"))
-        pairs = (left.join(pivots, "key").where("component <> pivot.component")
-                 .select(F.col("nid").alias("a"), F.col("pivot.nid").alias("b")).distinct())
-        best = (within(pairs).groupBy("a")
-                .agg(F.slice(F.sort_array(F.collect_list(F.struct("distance", "b"))), 1, NEAREST).alias("best"))
-                .select("a", F.explode("best").alias("p")).select("a", F.col("p.b").alias("b"))).checkpoint()
-        found = confirmed(best)
-        links, turn = links.unionByName(found), turn + 1
-        left = placed(links)
-        if found.count() <= WORTH * best.count():
-            break
+        return members.join(mixed, "key").select("nid", "component").distinct().checkpoint()
+
+    pivots = shared.groupBy("key").agg(F.min_by("nid", F.xxhash64("key", "nid")).alias("pivot"))
+    pairs = (shared.join(pivots, "key").where("nid <> pivot")
+             .select(F.col("nid").alias("a"), F.col("pivot").alias("b")).distinct())
+    nearest = (within(pairs).groupBy("a")
+               .agg(F.slice(F.sort_array(F.collect_list(F.struct("distance", "b"))), 1, NEAREST).alias("nearest"))
+               .select("a", F.explode("nearest").alias("p")).select("a", F.col("p.b").alias("b")))
+    links = confirmed(nearest)
+    left = unsettled(links)
 
     if not left.isEmpty():
-        unsettled = left.select("nid", "component").distinct().checkpoint()
-        sets = texts.join(unsettled, "nid", "left_semi").checkpoint()
+        sets = texts.join(left, "nid", "left_semi").checkpoint()
         counts = (sets.select("text").mapInArrow(_node_shingles(shingle_words), "shingle long, n long")
                   .groupBy("shingle").agg(F.sum("n").alias("n")).where("n > 1").checkpoint())
         often = [spark.sparkContext.broadcast(Bitmap(counts.where(F.col("n") > n).select("shingle"))) for n in OFTEN]
-        left = (sets.mapInArrow(_rarest_shingles(shingle_words, percent, often), "key long, nid long, size long, ahead long")
-                .join(unsettled, "nid").checkpoint())
-        sizes = left.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
+        filed = (sets.mapInArrow(_rarest_shingles(shingle_words, percent, often), "key long, nid long, size long, ahead long")
+                 .join(left, "nid").checkpoint())
+        sizes = filed.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
         largest = (sizes.groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("largest"),
                                             F.count(F.lit(1)).alias("components")).where("components > 1"))
-        outside = (left.join(largest, "key").where("component <> largest")
+        outside = (filed.join(largest, "key").where("component <> largest")
                    .select(F.col("key").alias("shared"), F.col("nid").alias("a"), F.col("component").alias("ca"), F.col("size").alias("size_a"),
                            F.col("ahead").alias("ahead_a")))
         # From the first shingle that two sets share, both must go on for as long as a link needs.
         enough = f"{percent} * (size_a + size) <= {100 + percent} * least(ahead_a, ahead)"
-        rest = (outside.join(left, F.expr(f"shared = key and ca <> component and {enough}"))
+        rest = (outside.join(filed, F.expr(f"shared = key and ca <> component and {enough}"))
                 .select(F.least("a", "nid").alias("a"), F.greatest("a", "nid").alias("b")).distinct())
         links = links.unionByName(confirmed(within(rest)))
 
