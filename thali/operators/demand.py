@@ -13,16 +13,21 @@ from thali.operators.star import Star
 # Most specific first: the first level with enough rated rows gives the estimate.
 IMPUTATION_LEVELS = [
     ("restaurant_dish", ["restaurant_id", "dish_id"]),
+    ("dish_price", ["dish_id", "price_band"]),
     ("dish", ["dish_id"]),
     ("restaurant_category", ["restaurant_id", "category_id"]),
+    ("category_city_price", ["category_id", "city_key", "price_band"]),
     ("category_city", ["category_id", "city_key"]),
     ("category", ["category_id"]),
 ]
 
+#: Prices within the same step of rupees are alike.
+PRICE_STEP = 100
+
 
 def _rated_rows(star: Star, collation: str = COLLATION) -> DataFrame:
     cities = star.dim_location.select("location_id", collated("city", collation).alias("city_key"))
-    return star.fact.join(cities, "location_id")
+    return star.fact.join(cities, "location_id").withColumn("price_band", F.floor(F.col("price_inr") / PRICE_STEP))
 
 
 def rating_imputation(star: Star, min_support: int = 3, collation: str = COLLATION) -> DataFrame:
@@ -30,8 +35,8 @@ def rating_imputation(star: Star, min_support: int = 3, collation: str = COLLATI
 
     The prediction is the mean rating of rated rows (rating > 0) sharing the
     most specific group with at least ``min_support`` rated rows: restaurant
-    and dish, dish, restaurant and category, category and city, category,
-    then all rows. ``basis`` names the group used.
+    and dish, dish and price, dish, restaurant and category, category, city and
+    price, category and city, category, then all rows. ``basis`` names the group used.
     """
     rows = _rated_rows(star, collation)
     rated = rows.where(F.col("rating") > 0)
@@ -69,7 +74,7 @@ def daily_demand_forecast(star: Star, horizon_days: int = 28, level_days: int =
 
     forecast = level x weekday factor x month factor, where the level is the
     city's mean daily orders over its last ``level_days`` days (missing days
-    count as zero), and the factors are the city's mean orders on that weekday
+    count as zero) over the month factors of those days, and the factors are the city's mean orders on that weekday
     and in that calendar month relative to its overall daily mean.
     """
     series = daily_city_series(star, collation)
@@ -82,7 +87,7 @@ def daily_demand_forecast(star: Star, horizon_days: int = 28, level_days: int =
     span = F.lit((last - first).days + 1)
     overall = b.groupBy("city_key").agg((F.sum("orders") / span).alias("mean_day"))
     recent = (b.where(F.col("full_date") > F.date_sub("last", level_days)).groupBy("city_key")
-              .agg((F.sum("orders") / F.lit(level_days)).alias("level")))
+              .agg(F.sum("orders").alias("recent_orders")))
     days_per_dow = (star.dim_date.select(F.dayofweek("full_date").alias("dow")).groupBy("dow")
                     .agg(F.count(F.lit(1)).alias("dow_days")))
     dow = (b.groupBy("city_key", F.dayofweek("full_date").alias("dow")).agg(F.sum("orders").alias("o"))
@@ -91,13 +96,19 @@ def daily_demand_forecast(star: Star, horizon_days: int = 28, level_days: int =
                       .agg(F.count(F.lit(1)).alias("m_days")))
     moy = (b.groupBy("city_key", F.month("full_date").alias("moy")).agg(F.sum("orders").alias("o"))
            .join(F.broadcast(days_per_month), "moy").withColumn("moy_mean", F.col("o") / F.col("m_days")))
+    factor = lambda c: F.coalesce(F.try_divide(F.col(c), F.col("mean_day")), F.lit(1.0))
+    # The recent days' own season, which must not count again in the forecast.
+    recent_day = F.explode(F.sequence(F.date_sub(F.lit(last), level_days - 1), F.lit(last)))
+    season = (overall.select("city_key", "mean_day", recent_day.alias("day")).withColumn("moy", F.month("day"))
+              .join(moy.select("city_key", "moy", "moy_mean"), ["city_key", "moy"], "left")
+              .groupBy("city_key").agg(F.sum(factor("moy_mean")).alias("season_days")))
     horizon = F.explode(F.sequence(F.date_add(F.lit(last), 1), F.date_add(F.lit(last), horizon_days)))
     grid = (city_names.select("city_key", "city", horizon.alias("forecast_date"))
             .withColumn("dow", F.dayofweek("forecast_date")).withColumn("moy", F.month("forecast_date")))
-    f = (grid.join(overall, "city_key").join(recent, "city_key", "left")
+    f = (grid.join(overall, "city_key").join(season, "city_key").join(recent, "city_key", "left")
          .join(dow.select("city_key", "dow", "dow_mean"), ["city_key", "dow"], "left")
          .join(moy.select("city_key", "moy", "moy_mean"), ["city_key", "moy"], "left"))
-    factor = lambda c: F.coalesce(F.try_divide(F.col(c), F.col("mean_day")), F.lit(1.0))
-    value = F.coalesce(F.col("level"), F.lit(0.0)) * factor("dow_mean") * factor("moy_mean")
+    level = F.coalesce(F.try_divide("recent_orders", "season_days"), F.lit(0.0))
+    value = level * factor("dow_mean") * factor("moy_mean")
     return f.select("city", "forecast_date", F.round(value, 2).alias("forecast_orders")).orderBy(
         "city", "forecast_date")

@@ -22,7 +22,7 @@ from thali.operators.star import (
 )
 from thali.schemas import (
     DIM_CATEGORY_SCHEMA, DIM_DATE_SCHEMA, DIM_DISH_SCHEMA, DIM_LOCATION_SCHEMA,
-    DIM_RESTAURANT_SCHEMA, ORDER_COLUMNS, TEXT_COLUMNS,
+    DIM_RESTAURANT_SCHEMA, ORDER_COLUMNS, STAR_SCHEMAS, TEXT_COLUMNS,
 )
 from thali.sources.orders import read_order_rows
 from thali.sources.store import TableStore, input_version
@@ -38,12 +38,16 @@ STAR_TABLES = ["orders_clean", "dim_date", "dim_location", "dim_restaurant", "di
                "dim_dish", "fact_orders"]
 
 
+def _store_table(store: TableStore, rows: DataFrame, name: str) -> DataFrame:
+    return store.write(rows, name, schema=STAR_SCHEMAS[name])
+
+
 def store_clean(raw: DataFrame, store: TableStore, collation: str = COLLATION) -> DataFrame:
     """Deduplicate and trim ``raw`` (ten order columns) and store it as ``orders_clean``."""
     spellings = store.write(
         column_spellings(raw, TEXT_COLUMNS, normalise=normalised_text, collation=collation),
         "_spellings_raw", register=False)
-    return store.write(clean_orders(raw.select(*ORDER_COLUMNS), spellings, collation), "orders_clean")
+    return _store_table(store, clean_orders(raw.select(*ORDER_COLUMNS), spellings, collation), "orders_clean")
 
 
 def _with_ids(store: TableStore, members: DataFrame, name: str, id_col: str) -> DataFrame:
@@ -53,28 +57,24 @@ def _with_ids(store: TableStore, members: DataFrame, name: str, id_col: str) ->
 
 def store_star(clean: DataFrame, store: TableStore, collation: str = COLLATION) -> Star:
     """Build the five dimensions and the fact table from a stored clean table."""
-    dim_date = store.write(
-        _with_ids(store, date_members(clean), "dim_date", "date_id").select(*DIM_COLUMNS["dim_date"]),
-        "dim_date")
+    dim_date = _store_table(store, _with_ids(store, date_members(clean), "dim_date", "date_id"), "dim_date")
 
     triples = store.write(location_triples(clean, collation), "_location_triples", register=False)
     loc_members = _with_ids(store, location_members(triples), "dim_location", "location_id")
     loc_members = store.write(loc_members, "_location_members", register=False)
-    dim_location = store.write(loc_members.select(*DIM_COLUMNS["dim_location"]), "dim_location")
+    dim_location = _store_table(store, loc_members, "dim_location")
     loc_lookup = location_lookup(triples, loc_members)
 
     dims, lookups = {}, {}
     for name, id_col, column in SINGLE_TEXT_DIMS:
         spellings = store.write(text_spellings(clean, column, collation), f"_spellings_{column}",
                                 register=False)
-        dim = store.write(
-            _with_ids(store, text_members(spellings, column), name, id_col).select(*DIM_COLUMNS[name]),
-            name)
+        dim = _store_table(store, _with_ids(store, text_members(spellings, column), name, id_col), name)
         dims[name] = dim
         lookups[id_col] = text_lookup(spellings, dim, id_col, column)
 
-    fact = store.write(fact_orders(dense_ids(clean, "order_id"), dim_date, loc_lookup, lookups),
-                       "fact_orders")
+    fact = _store_table(store, fact_orders(dense_ids(clean, "order_id"), dim_date, loc_lookup, lookups),
+                        "fact_orders")
     return Star(clean, dim_date, dim_location, dims["dim_restaurant"], dims["dim_category"],
                 dims["dim_dish"], fact)
 
@@ -140,8 +140,8 @@ class Warehouse:
     def clean(self) -> DataFrame:
         with self._lock:
             if self._clean is None:
-                self._clean = self.store.write(
-                    clean_orders(self.raw, self.raw_spellings, self.collation), "orders_clean")
+                self._clean = _store_table(
+                    self.store, clean_orders(self.raw, self.raw_spellings, self.collation), "orders_clean")
             return self._clean
 
     @property

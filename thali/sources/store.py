@@ -21,6 +21,8 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -78,22 +80,28 @@ class TableStore:
         return f"{self.location}/{name}"
 
     def write(self, df: DataFrame, name: str, mode: str = "overwrite",
-              partition_by=None, register: bool = True) -> DataFrame:
-        """Store ``df`` as table ``name`` and return it read back from storage."""
+              partition_by=None, register: bool = True, schema: StructType | None = None) -> DataFrame:
+        """Store ``df`` as table ``name`` and return it read back from storage.
+
+        With a declared ``schema`` the table has its columns, and values are
+        converted to their types; one that doesn't fit fails the write.
+        """
+        if schema is not None:
+            df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
         writer = df.write.mode(mode).format("parquet")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(self.path(name))
         if register and self.database:
-            self.register(name)
+            self.register(name, schema)
         # Partitioned or empty writes have no inferable schema: read with the written one.
-        return self.read(name, schema=df.schema if partition_by else None)
+        return self.read(name, schema=df.schema if partition_by else schema)
 
-    def register(self, name: str) -> None:
-        """Point catalog table ``database.name`` at the stored folder, replacing any earlier one."""
+    def register(self, name: str, schema: StructType | None = None, folder: str | None = None) -> None:
+        """Point catalog table ``database.name`` at its stored folder, or another, replacing any earlier one."""
         qualified = f"`{self.database}`.`{name}`"
         self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-        self.spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{self.path(name)}'")
+        self.spark.catalog.createTable(qualified, path=self.path(folder or name), source="parquet", schema=schema)
 
     def read(self, name: str, schema=None) -> DataFrame:
         reader = self.spark.read
