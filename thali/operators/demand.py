@@ -4,7 +4,7 @@ Both are deliberately simple, explainable estimators built from group means,
 so they run as a few hash aggregations and joins at any data size.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thali.functions.text import COLLATION, collated
@@ -68,47 +68,44 @@ def daily_city_series(star: Star, collation: str = COLLATION) -> DataFrame:
             .agg(F.min("city").alias("city"), F.sum("n").alias("orders")))
 
 
-def daily_demand_forecast(star: Star, horizon_days: int = 28, level_days: int = 56,
+def daily_demand_forecast(star: Star, horizon_days: int = 28, level_days: int = 56, prior_orders: float = 10.0,
                           collation: str = COLLATION) -> DataFrame:
     """Forecast daily orders per city for ``horizon_days`` after the last order date.
 
-    forecast = level x weekday factor x month factor, where the level is the
-    city's mean daily orders over its last ``level_days`` days (missing days
-    count as zero) over the month factors of those days, and the factors are the city's mean orders on that weekday
-    and in that calendar month relative to its overall daily mean.
+    forecast = level x weekday factor x month factor. The factors come from all
+    cities together. The level is the city's orders of its last ``level_days``
+    days (missing days count as zero) over the month factors of those days, as
+    if ``prior_orders`` more orders had come at the city's long-run pace: cities
+    with few orders stay near their long-run mean, busy ones follow recent days.
     """
     series = daily_city_series(star, collation)
     first, last = star.dim_date.agg(F.min("full_date"), F.max("full_date")).collect()[0]
     if last is None:
         return series.select("city", F.col("full_date").alias("forecast_date"),
                              F.lit(0.0).alias("forecast_orders")).limit(0)
-    city_names = series.groupBy("city_key").agg(F.min("city").alias("city"))
-    b = series.withColumns({"first": F.lit(first), "last": F.lit(last)})
-    span = F.lit((last - first).days + 1)
-    overall = b.groupBy("city_key").agg((F.sum("orders") / span).alias("mean_day"))
-    recent = (b.where(F.col("full_date") > F.date_sub("last", level_days)).groupBy("city_key")
-              .agg(F.sum("orders").alias("recent_orders")))
-    days_per_dow = (star.dim_date.select(F.dayofweek("full_date").alias("dow")).groupBy("dow")
-                    .agg(F.count(F.lit(1)).alias("dow_days")))
-    dow = (b.groupBy("city_key", F.dayofweek("full_date").alias("dow")).agg(F.sum("orders").alias("o"))
-           .join(F.broadcast(days_per_dow), "dow").withColumn("dow_mean", F.col("o") / F.col("dow_days")))
-    days_per_month = (star.dim_date.select(F.month("full_date").alias("moy")).groupBy("moy")
-                      .agg(F.count(F.lit(1)).alias("m_days")))
-    moy = (b.groupBy("city_key", F.month("full_date").alias("moy")).agg(F.sum("orders").alias("o"))
-           .join(F.broadcast(days_per_month), "moy").withColumn("moy_mean", F.col("o") / F.col("m_days")))
-    factor = lambda c: F.coalesce(F.try_divide(F.col(c), F.col("mean_day")), F.lit(1.0))
-    # The recent days' own season, which must not count again in the forecast.
-    recent_day = F.explode(F.sequence(F.date_sub(F.lit(last), level_days - 1), F.lit(last)))
-    season = (overall.select("city_key", "mean_day", recent_day.alias("day")).withColumn("moy", F.month("day"))
-              .join(moy.select("city_key", "moy", "moy_mean"), ["city_key", "moy"], "left")
-              .groupBy("city_key").agg(F.sum(factor("moy_mean")).alias("season_days")))
-    horizon = F.explode(F.sequence(F.date_add(F.lit(last), 1), F.date_add(F.lit(last), horizon_days)))
-    grid = (city_names.select("city_key", "city", horizon.alias("forecast_date"))
-            .withColumn("dow", F.dayofweek("forecast_date")).withColumn("moy", F.month("forecast_date")))
-    f = (grid.join(overall, "city_key").join(season, "city_key").join(recent, "city_key", "left")
-         .join(dow.select("city_key", "dow", "dow_mean"), ["city_key", "dow"], "left")
-         .join(moy.select("city_key", "moy", "moy_mean"), ["city_key", "moy"], "left"))
-    level = F.coalesce(F.try_divide("recent_orders", "season_days"), F.lit(0.0))
-    value = level * factor("dow_mean") * factor("moy_mean")
-    return f.select("city", "forecast_date", F.round(value, 2).alias("forecast_orders")).orderBy(
-        "city", "forecast_date")
+    dates = series.groupBy("full_date").agg(F.sum("orders").alias("orders"))
+    typical = F.lit(dates.agg(F.avg("orders")).collect()[0][0])
+    weekdays = dates.groupBy(F.dayofweek("full_date").alias("dow")).agg((F.avg("orders") / typical).alias("dow_factor"))
+    months = dates.groupBy(F.month("full_date").alias("moy")).agg((F.avg("orders") / typical).alias("moy_factor"))
+
+    def calendar(start, end) -> DataFrame:
+        """The days from ``start`` to ``end`` with their factors, 1 where no such weekday or month is known."""
+        day = F.explode(F.sequence(start, end)).alias("day")
+        return (star.dim_date.sparkSession.range(1).select(day)
+                .withColumns({"dow": F.dayofweek("day"), "moy": F.month("day")})
+                .join(weekdays, "dow", "left").join(months, "moy", "left")
+                .select("day", F.coalesce("dow_factor", F.lit(1.0)).alias("dow_factor"),
+                        F.coalesce("moy_factor", F.lit(1.0)).alias("moy_factor")))
+
+    # The recent days' own season, which must not count again in the forecast: one number.
+    season = F.lit(calendar(F.date_sub(F.lit(last), level_days - 1), F.lit(last)).agg(F.sum("moy_factor")).collect()[0][0])
+    recent = F.sum(F.when(F.col("full_date") > F.date_sub(F.lit(last), level_days), F.col("orders")).otherwise(0))
+    pace = F.sum("orders") / F.lit((last - first).days + 1)
+    cities = series.groupBy("city_key").agg(
+        F.min("city").alias("city"), ((recent + prior_orders) / (season + prior_orders / pace)).alias("level"))
+    ahead = calendar(F.date_add(F.lit(last), 1), F.date_add(F.lit(last), horizon_days)).collect()
+    days = F.array(*[F.struct(F.lit(d.day).alias("day"), F.lit(d.dow_factor * d.moy_factor).alias("factor")) for d in ahead])
+    return (cities.select("city", "level", F.explode(days).alias("ahead"))
+            .select("city", F.col("ahead.day").alias("forecast_date"),
+                    F.round(F.col("level") * F.col("ahead.factor"), 2).alias("forecast_orders"))
+            .orderBy("city", "forecast_date"))
