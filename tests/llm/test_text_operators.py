@@ -72,6 +72,14 @@ def test_near_duplicates_match_all_pairs(documents, size, similarity):
     assert sorted(r.doc_id for r in left.collect()) == sorted(i for i in sets if group[i] == i)
 
 
+def test_missing_and_repeated_ids_do_not_make_duplicates(spark):
+    texts = [prose(300 + k, 60) for k in range(6)]
+    ids = [None, None, None, 7, 7, 8]
+    docs = spark.createDataFrame([*zip(ids, texts), (None, texts[5]), (None, texts[0])], "doc_id long, text string")
+    left = one_per_group(docs).collect()
+    assert Counter((r.doc_id, r.text) for r in left) == Counter(zip(ids, texts))
+
+
 def test_repeated_passages_match_every_window(documents):
     texts = [(r.doc_id, (r.text or "").encode()) for r in documents.collect()]
     seen = Counter(t[k:k + 200] for _, t in texts for k in range(len(t) - 199))

@@ -190,6 +190,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
     with nothing: their component is their own id. Repeated rows share a
     group. An empty table gives an empty result; other columns are ignored.
     """
+    return _grouped(docs, shingle_words, similarity, id_col, text_col).drop("component")
+
+
+def _grouped(docs: DataFrame, shingle_words: int, similarity: float, id_col: str, text_col: str) -> DataFrame:
+    """``near_duplicates`` with ``component``, a number of the group that holds whatever the ids are; NULL without shingles."""
     spark, chunks, percent = docs.sparkSession, chunk_count(similarity), round(100 * similarity)
     id_type = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.col(id_col).alias("id"), row_key(text_col, id_col).alias("row_key"), F.col(text_col).alias("text"))
@@ -257,22 +262,23 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
     named = connected_components(links).toDF("nid", "component")
     grouped = nodes.join(named, "nid", "left").select("node", "least_id", F.coalesce("component", "nid").alias("component"))
     smallest = grouped.groupBy("component").agg(F.min("least_id").alias("component_id"))
-    groups = grouped.join(smallest, "component").select("node", "component_id")
+    groups = grouped.join(smallest, "component").select("node", "component", "component_id")
     return (signed.join(groups, "node", "left")
             .select(F.col("id").alias(id_col), "row_key", "n_shingles",
-                    F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id")))
+                    F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id"), "component"))
 
 
 def one_per_group(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8,
                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs``, with all columns, that are left when each group keeps one document.
 
-    The one with the smallest id stays. Rows without words have no duplicates
-    and all stay, except rows that repeat both id and text.
+    The one with the smallest id stays, one without an id only where no other
+    has any. Ids need not be unique: only texts make a group. Rows without
+    words have no duplicates and all stay, except rows that repeat both id and text.
     """
-    found = near_duplicates(docs, shingle_words, similarity, id_col, text_col)
-    grouped = found.where("n_shingles > 0").groupBy("component_id").agg(
-        F.min_by("row_key", F.struct(F.col(id_col), F.col("row_key"))).alias("__row"))
+    found = _grouped(docs, shingle_words, similarity, id_col, text_col)
+    grouped = found.where("n_shingles > 0").groupBy("component").agg(
+        F.min_by("row_key", F.struct(F.col(id_col).isNull(), F.col(id_col), F.col("row_key"))).alias("__row"))
     alone = found.where("n_shingles = 0").select(F.col("row_key").alias("__row"))
     stay = grouped.select("__row").unionByName(alone).distinct()
     first = Window.partitionBy("__row").orderBy(F.lit(1))
