@@ -181,6 +181,10 @@ def test_mixing_reaches_targets(spark):
         own = [r for r in got if r.source == source]
         assert abs(own[0].target - total * weight / 13) < 1e-6 * total
         assert abs(sum(r.copies * r["size"] for r in own) - own[0].target) <= 0.01 * own[0].target
+        # Rates reach the target by themselves and are one exponential of the length, up to the cap.
+        assert abs(sum(r.rate * r["size"] for r in own) - own[0].target) <= 1e-5 * own[0].target
+        tilts = [np.log(r.rate) / r["size"] for r in own if r["size"] and r.rate < 2.999]
+        assert np.ptp(tilts) < 1e-9 and len({round(r.rate, 6) for r in own}) > 5
     assert Counter(r.doc_id for r in mixed(docs).collect()) == Counter({r.doc_id: r.copies for r in got if r.copies})
 
 

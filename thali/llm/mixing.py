@@ -1,9 +1,9 @@
 """Mix sources to target weights by entropy balancing.
 
-Every document gets a rate ``exp(a + b * length)``, with ``a`` and ``b`` of its
-source: of all rates that reach the source's token target and its target for
-documents, these stay closest to equal ones in relative entropy. The convex
-dual is solved by Newton steps, each one aggregation over the documents, for
+Every document gets a rate ``min(most, exp(b * size))``, with ``b`` of its
+source: of all rates up to ``most`` that reach the source's token target, these
+stay closest to taking each document once, in relative entropy. The convex dual
+is solved by Newton steps, each one aggregation over the lengths that occur, for
 all sources at once. Rates are then rounded to whole copies so that the tokens
 taken follow the tokens wanted.
 """
@@ -54,38 +54,41 @@ def source_targets(sources: DataFrame, weights: tuple = (5, 2, 1), most: float =
 
 
 def document_rates(docs: DataFrame, sources: DataFrame, most: float = 3.0) -> DataFrame:
-    """Add ``rate`` to ``docs`` (source, size, ...), given ``sources`` (source, total, documents, target).
+    """Add ``target`` and ``rate`` to ``docs`` (source, size, ...), given ``sources`` (source, total, target).
 
-    The target for documents is the source's share of its tokens, which keeps
-    the mean length of its documents.
+    A source that is to give more than it has takes its long documents more
+    often, one that is to give less takes them more rarely. Documents without
+    words have rate 1, and all of a source without a target have rate 0.
     """
-    share = F.when(F.col("total") > 0, F.col("target") / F.col("total")).otherwise(0.0)
-    dual = sources.select(
-        F.col("source").alias("__source"), F.col("target"), (share * F.col("documents")).alias("wanted"),
-        F.greatest(F.col("total") / F.col("documents"), F.lit(1e-9)).alias("mean"),
-        F.when(share > 0, F.log(share)).otherwise(-700.0).alias("a"), F.lit(0.0).alias("b")).checkpoint()
-    rate = F.least(F.lit(most), F.exp(F.col("a") + F.col("b") * F.col("size") / F.col("mean")))
-    while True:
-        tilted = docs.select("source", "size").join(dual, F.col("source").eqNullSafe(F.col("__source")))
-        x, free = F.col("size") / F.col("mean"), F.when(rate < most * (1 - TOLERANCE), rate).otherwise(0.0)
-        moments = tilted.groupBy("__source").agg(
-            F.sum(rate).alias("r0"), F.sum(rate * x).alias("r1"),
-            F.sum(free).alias("h0"), F.sum(free * x).alias("h1"), F.sum(free * x * x).alias("h2"))
-        step = dual.join(moments.withColumnRenamed("__source", "__s"), F.col("__source").eqNullSafe(F.col("__s")))
-        g0, g1 = F.col("wanted") - F.col("r0"), F.col("target") / F.col("mean") - F.col("r1")
-        det = F.col("h0") * F.col("h2") - F.col("h1") * F.col("h1")
-        solid = det > TOLERANCE * F.col("h0") * F.col("h2")
-        step = step.select(
-            "__source", "target", "wanted", "mean",
-            (F.col("a") + F.when(solid, (F.col("h2") * g0 - F.col("h1") * g1) / det)
-             .when(F.col("h0") > 0, g0 / F.col("h0")).otherwise(0.0)).alias("a"),
-            (F.col("b") + F.when(solid, (F.col("h0") * g1 - F.col("h1") * g0) / det).otherwise(0.0)).alias("b"),
-            (F.greatest(F.abs(g0), F.abs(g1)) / F.greatest("wanted", F.lit(1.0))).alias("error")).checkpoint()
-        if (step.agg(F.max("error")).first()[0] or 0.0) < 1e-6:
-            break
-        dual = step.drop("error")
-    return (docs.join(dual, F.col("source").eqNullSafe(F.col("__source")))
-            .select(*docs.columns, F.col("target"), rate.alias("rate")))
+    # Rates depend on the length alone, so documents of equal length are counted once.
+    lengths = docs.where("size > 0").groupBy("source", "size").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    # No length is under 1: at b = log(most) every document is at its cap, at b = 2 log(target / total) too little is taken.
+    top, share = F.lit(float(np.log(most))), F.col("target") / F.col("total")
+    dual = (sources.where("target > 0").select(
+        F.col("source").alias("__source"), "target",
+        F.when(share >= most * (1 - TOLERANCE), top).otherwise(0.0).alias("b"),
+        F.least(2 * F.log(share), F.lit(0.0)).alias("low"), top.alias("high"), F.lit(float("inf")).alias("error")).checkpoint())
+    tilt = F.col("b") * F.col("size")
+    rate = F.exp(F.least(top, tilt))
+    while (dual.agg(F.max("error")).first()[0] or 0.0) >= 1e-6:
+        tokens = F.col("n") * F.col("size") * rate
+        sums = (lengths.join(dual, F.col("source").eqNullSafe(F.col("__source")))
+                .groupBy("__source", "target", "b", "low", "high")
+                .agg(F.sum(tokens).alias("taken"), F.sum(F.when(tilt <= top, tokens * F.col("size")).otherwise(0.0)).alias("slope")))
+        error = F.abs(F.col("taken") / F.col("target") - 1)
+        short = F.col("taken") < F.col("target")
+        # The logarithm of the tokens taken is nearly straight in b; a step that leaves the bounds halves them instead.
+        step = F.when((F.col("slope") > 0) & (F.col("taken") > 0),
+                      F.col("b") - F.log(F.col("taken") / F.col("target")) * F.col("taken") / F.col("slope"))
+        dual = (sums.select("__source", "target", "b", error.alias("error"), step.alias("step"),
+                            F.when(short, F.col("b")).otherwise(F.col("low")).alias("low"),
+                            F.when(short, F.col("high")).otherwise(F.col("b")).alias("high"))
+                .select("__source", "target", F.when(F.col("error") < 1e-6, F.col("b"))
+                        .when(F.col("step").between(F.col("low"), F.col("high")), F.col("step"))
+                        .otherwise((F.col("low") + F.col("high")) / 2).alias("b"), "low", "high", "error").checkpoint())
+    found = dual.select("__source", "target", "b")
+    return (docs.join(found, F.col("source").eqNullSafe(F.col("__source")), "left")
+            .select(*docs.columns, F.coalesce("target", F.lit(0.0)).alias("target"), F.when(F.col("b").isNotNull(), rate).otherwise(0.0).alias("rate")))
 
 
 def whole_copies(size: np.ndarray, rate: np.ndarray, most: int) -> np.ndarray:
@@ -113,7 +116,7 @@ def mix_sources(docs: DataFrame, weights: tuple = (5, 2, 1), most: int = 3, id_c
     """Copies of each document: ``(doc id, row_key, source, size, source_size, target, rate, copies)``.
 
     Size is the number of words. One row per input row; documents without
-    words get as many copies as their rate gives rounded down. NULL is a source
+    words are taken once, or not at all if their source has no words to give. NULL is a source
     of its own, repeated rows count separately, an empty table gives an empty
     result, and reruns agree. No document is taken more than ``most`` times.
     """
