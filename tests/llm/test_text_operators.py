@@ -149,6 +149,19 @@ def test_personal_data(spark):
     assert clean[0] is None and clean[5] == texts[5]
 
 
+def test_revealing_terms_are_masked_wherever_they_occur(spark):
+    # Names and addresses are made up for the test.
+    far = [f"{prose(400 + k, 60)} Zorvandel {prose(410 + k, 60)} mail bo@post.example {prose(420 + k, 20)}" for k in range(3)]
+    near = [f"{prose(430 + k, 9)} Quillemar at ana@mail.example {prose(440 + k, 70)} quillemar é Quillemar" for k in range(3)]
+    texts = far + near + [f"{prose(450, 20)} é Quillemar, {prose(451, 20)}", *(prose(500 + k, 80) for k in range(80))]
+    docs = frame(spark, texts)
+    got = {r.doc_id: [texts[r.doc_id][t.start:t.end] for t in r.terms] for r in find_personal_data(docs).collect()}
+    assert got == {k: ["Zorvandel"] if k < 3 else ["Quillemar", "quillemar", "Quillemar"] if k < 6 else ["Quillemar"] if k == 6 else []
+                   for k in range(len(texts))}
+    clean = [r.text.lower() for r in sanitised(docs).collect()]
+    assert len(clean) == len(texts) and not any("zorvandel" in t or "quillemar" in t for t in clean)
+
+
 def test_passages_of_a_benchmark(spark, documents):
     item = prose(77, 60)
     edited = item.replace(item.split()[20], "changed", 1)
