@@ -1,22 +1,23 @@
-"""Remove passages that repeat anywhere in the corpus, by refining buckets of suffixes.
+"""Remove passages that repeat anywhere in the corpus, by anchors and fingerprints.
 
 A passage repeats when a string of ``length`` bytes that covers it also starts
 elsewhere. Sorting all suffixes would tell, but only their first ``length``
-bytes matter, so suffixes are put in ever finer buckets instead:
-
-1. *Initial buckets.* Every string of ``length`` bytes points to one of its
-   q-grams, the one with the smallest fingerprint. Equal strings point to equal
-   q-grams at the same offset. Neighbouring strings mostly share theirs, so one
-   row stands for a run of them. A q-gram found once ends the matter there.
-2. *Refinement by later offsets.* Within a bucket, runs are told apart by the
-   identifier of all bytes that their strings cover. Runs that share it repeat
-   as a whole.
-3. *Recursion.* Only where a bucket still holds different runs are the strings
-   of each run told apart one by one, again by an identifier of their bytes.
+bytes matter, so strings are put in buckets and compared there:
+
+1. *Anchors.* Every string of ``length`` bytes points to one of its q-grams,
+   the one with the smallest fingerprint. Equal strings point to equal q-grams
+   at the same offset. Neighbouring strings mostly share theirs, so one row
+   stands for a run of them. A q-gram found once ends the matter there.
+2. *Whole runs.* Within a bucket, runs are told apart by the fingerprint of all
+   bytes that their strings cover. Runs that share it repeat as a whole.
+3. *Single strings.* Only where a bucket still holds different runs are the
+   strings of each run told apart one by one, by the fingerprint of their bytes.
    Each different run takes part once, however often it occurs.
 
-Identifiers are 64-bit fingerprints, so a bucket can be refined in the task
-that holds the text, and no position needs a global number.
+Buckets are not refined step by step through the buckets of later offsets: that
+needs a row for every position and a shuffle for every doubling of the length.
+Fingerprints have 64 bits and are taken in the task that holds the text, so no
+position needs a global number.
 """
 
 from __future__ import annotations
