@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thali.llm.decontamination import benchmark_passages
+from thali.llm.license_notices import scan_licenses
 from thali.llm.mixing import mix_sources
 from thali.llm.near_duplicates import near_duplicates
 from thali.llm.quality_rules import judge_documents
@@ -99,3 +100,13 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_personal_data(read(spark, data_dir)).select(
         "doc_id", *map(count, ["email", "ip", "card", "phone"]), F.sha2(written(F.col("spans")), 256).alias("base_sha256"),
         written(F.sort_array(F.concat("spans", plain))).alias("spans"), F.size("terms").alias("n_terms"))
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence phrases and notices of every document: how many, where, and the labels they carry."""
+    places = F.flatten("phrases.places")
+    joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+    return scan_licenses(read(spark, data_dir)).select(
+        "doc_id", "n_words", F.size(places).cast("long").alias("n_base"), F.array_min(places).cast("long").alias("first_word"),
+        F.array_max(places).cast("long").alias("last_word"), joined(F.col("phrases.label")).alias("base_labels"),
+        joined(F.concat("phrases.label", "notices.label")).alias("labels"), F.col("license_score").alias("score"))
