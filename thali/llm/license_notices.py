@@ -54,7 +54,7 @@ class Index:
         plain = [re.sub(r"[\[\]]", "", text).split() for _, text in notices]
         texts = Counter(w for words in plain for w in set(words))
         weight = lambda w: math.log(1 + len(notices) / texts[w])
-        entries, postings = [], {}
+        entries, postings, needed = [], {}, set()
         for n, ((label, text), words) in enumerate(zip(notices, plain)):
             phrases = [{"at": len(re.sub(r"[\[\]]", "", text[:m.start()]).split()), "size": len(m[1].split()), "text": m[1]}
                        for m in re.finditer(r"\[(.*?)\]", text)]
@@ -62,10 +62,13 @@ class Index:
             entries.append({"label": label, "phrases": phrases,
                             "words": [{"at": k, "word": w, "part": weight(w) / total} for k, w in enumerate(words)]})
             required = [(p["at"] + k, w) for p in phrases for k, w in enumerate(p["text"].split())]
-            for at, word in sorted(required, key=lambda r: (-weight(r[1]), -len(r[1]), r[0]))[:RARE_WORDS]:
+            rare = sorted(required, key=lambda r: (-weight(r[1]), -len(r[1]), r[0]))[:RARE_WORDS]
+            needed.add(max((word for _, word in rare), key=len))
+            for at, word in rare:
                 postings.setdefault(word, []).append({"notice": n, "at": at})
         constant = lambda value, schema: F.from_json(F.lit(json.dumps(value)), schema)
-        self.rare = constant(list(postings), "array<string>")
+        # A text without any of these holds no notice: the longest rare word of each, as short ones are common in other languages.
+        self.needed = constant(sorted(needed), "array<string>")
         self.postings = constant(postings, "map<string, array<struct<notice: int, at: int>>>")
         self.notices = constant(entries, "array<struct<label: string, phrases: array<struct<at: int, size: int, text: string>>, "
                                          "words: array<struct<at: int, word: string, part: double>>>>")
@@ -123,7 +126,7 @@ def scan_licenses(docs: DataFrame, text_col: str = "text", notices: list[tuple[s
         return F.struct(
             F.size(words).cast("long").alias("n_words"),
             F.when(F.arrays_overlap(words, starters), F.filter(phrases, lambda p: F.size(p["places"]) > 0)).alias("phrases"),
-            F.when(F.arrays_overlap(words, index.rare), notices_in(words, index)).alias("notices"))
+            F.when(F.arrays_overlap(words, index.needed), notices_in(words, index)).alias("notices"))
 
     found = docs.withColumn("__found", bound(F.array_remove(F.split(lower, BETWEEN), ""), scanned))
     none = lambda c: F.coalesce(F.col(f"__found.{c}"), F.array())
