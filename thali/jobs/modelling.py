@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from thali.jobs.oracle_sql import STAR_ROWS_CTE
+from thali.operators import dish_names
 from thali.operators import star as star_ops
 from thali.plans.reports import store_reports
-from thali.plans.warehouse import Warehouse, star_for, table_counts
+from thali.plans.warehouse import STAR_TABLES, Warehouse, build_star, star_for, table_counts
+from thali.schemas import ORDER_SCHEMA
+from thali.sources.orders import read_order_rows
 from thali.sources.store import TableStore
 
 
@@ -76,6 +79,22 @@ def report_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_reports(wh.star, store)
 
 
+def dish_name_correction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The right name of every dish name with orders; the corrected clean orders are stored as ``orders_corrected``."""
+    star = star_for(spark, data_dir)
+    store = TableStore.for_dataset(spark, data_dir, "dish_names")
+    corrections = store.write(dish_names.dish_name_correction(star), "dish_corrections")
+    store.write(dish_names.corrected_orders(star, corrections), "orders_corrected", schema=ORDER_SCHEMA)
+    return corrections
+
+
+def warehouse_data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the staged rows and the star in their declared tables and describe every column as stored."""
+    store = TableStore.for_dataset(spark, data_dir, "dictionary")
+    build_star(store.write(read_order_rows(spark, data_dir), "orders_raw", schema=ORDER_SCHEMA), store)
+    return store.data_dictionary(["orders_raw", *STAR_TABLES])
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _WIDTHS = {"state": 50, "city": 50, "restaurant_name": 200, "location": 200, "category": 200,

@@ -8,7 +8,7 @@ same tables, for tests.
 from pyspark.sql import DataFrame, SparkSession
 
 from thali.jobs.oracle_sql import STAR_ROWS_CTE
-from thali.operators import analyses, kpis
+from thali.operators import analyses, kpis, retention, rollup
 from thali.plans.warehouse import star_for
 
 
@@ -75,6 +75,9 @@ top_dishes_per_category = _star_job(analyses.top_dishes_per_category, "Top three
 restaurant_scorecard = _star_job(analyses.restaurant_scorecard, "Per-restaurant orders, revenue and reach.")
 shared_city_names = _star_job(analyses.shared_city_names, "City names used in two or more states.")
 
+sales_rollup = _star_job(rollup.sales_rollup, "Orders and revenue at every level of place and time.")
+restaurant_retention = _star_job(retention.restaurant_retention, "Branches that still get orders, by months since their first.")
+
 
 def price_range_distribution_contiguous(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders per gap-free half-open price band; NULL prices in their own group."""
@@ -262,3 +265,26 @@ SELECT min(d_city) AS city,
 FROM rows GROUP BY lower(strip_accents(d_city))
 HAVING count(DISTINCT CASE WHEN d_state <> '' THEN lower(strip_accents(d_state)) END) >= 2
 ORDER BY city"""
+
+
+SALES_ROLLUP_SQL = STAR_ROWS_CTE + """,
+s AS (SELECT lower(strip_accents(d_state)) AS k, min(d_state) AS state FROM rows GROUP BY 1),
+c AS (SELECT lower(strip_accents(d_city)) AS k, min(d_city) AS city FROM rows GROUP BY 1),
+l AS (SELECT lower(strip_accents(d_location)) AS k, min(d_location) AS location FROM rows GROUP BY 1)
+SELECT s.state, c.city, l.location, CAST(year(order_date) AS INTEGER) AS year, CAST(quarter(order_date) AS INTEGER) AS quarter,
+       CAST(month(order_date) AS INTEGER) AS month, count(*) AS total_orders, CAST(sum(price_inr) AS DECIMAL(20,2)) AS total_revenue
+FROM rows JOIN s ON s.k = lower(strip_accents(d_state)) JOIN c ON c.k = lower(strip_accents(d_city))
+          JOIN l ON l.k = lower(strip_accents(d_location))
+GROUP BY ROLLUP (1, 2, 3), ROLLUP (4, 5, 6)"""
+
+RESTAURANT_RETENTION_SQL = STAR_ROWS_CTE + """,
+active AS (SELECT d_restaurant, d_state, d_city, d_location, date_trunc('month', order_date) AS m, count(*) AS n FROM rows GROUP BY ALL),
+dated AS (SELECT *, min(m) OVER (PARTITION BY d_restaurant, d_state, d_city, d_location) AS cohort,
+                 max(m) OVER () AS last FROM active),
+cohorts AS (SELECT cohort, count(*) AS branches, unnest(range(0, 1 + date_diff('month', cohort, any_value(last)))) AS since
+            FROM dated WHERE m = cohort GROUP BY cohort)
+SELECT CAST(c.cohort AS DATE) AS cohort_month, CAST(c.since AS INTEGER) AS months_since, c.branches, count(d.n) AS active_branches,
+       CAST(coalesce(sum(d.n), 0) AS BIGINT) AS total_orders,
+       CAST(round(CAST(100 * count(d.n) AS DOUBLE) / c.branches + 1e-9, 2) AS DECIMAL(5,2)) AS retention_pct
+FROM cohorts c LEFT JOIN dated d ON d.cohort = c.cohort AND date_diff('month', d.cohort, d.m) = c.since
+GROUP BY c.cohort, c.since, c.branches"""

@@ -45,29 +45,54 @@ def dish_keys(clean: DataFrame) -> DataFrame:
     return names.select(fold_name("dish_name").alias("dish_key")).distinct()
 
 
-def _edges(keys: DataFrame) -> DataFrame:
-    long_keys = keys.where(F.length("dish_key") >= MIN_LENGTH)
-    dels = long_keys.select(
-        "dish_key", F.explode(F.sequence(F.lit(1), F.length("dish_key"))).alias("i")
-    ).select("dish_key", "i", F.concat(F.expr("substring(dish_key, 1, i - 1)"),
-                                       F.expr("substring(dish_key, i + 1)")).alias("variant"))
-    # Substitutions: every name of a group (variant, position, length) is linked to the group's smallest.
-    group = [F.col("variant"), F.col("i")]
-    least = dels.groupBy(*group).agg(F.min("dish_key").alias("dst"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    group_edges = dels.join(least, ["variant", "i"]).select(F.col("dish_key").alias("src"), "dst")
-    # Insertions and deletions: a deletion variant that is itself a name.
+def deletions(keys: DataFrame) -> DataFrame:
+    """Each long name with one character deleted, in every way: ``dish_key, i, variant``."""
+    return keys.where(F.length("dish_key") >= MIN_LENGTH).select("*", F.explode(F.sequence(F.lit(1), F.length("dish_key"))).alias("i")).select(
+        "*", F.concat(F.expr("substring(dish_key, 1, i - 1)"), F.expr("substring(dish_key, i + 1)")).alias("variant"))
+
+
+def moved_or_missing(keys: DataFrame, dels: DataFrame) -> DataFrame:
+    """Pairs ``src, dst`` of long names, one of which lacks a character of the other or has two neighbours swapped."""
+    long_keys = keys.where(F.length("dish_key") >= MIN_LENGTH).select("dish_key")
     names = long_keys.select(F.col("dish_key").alias("other"))
-    indel = dels.join(names, dels.variant == names.other).select(
-        F.col("dish_key").alias("src"), F.col("other").alias("dst"))
+    # Insertions and deletions: a deletion variant that is itself a name.
+    indel = dels.join(names, dels.variant == names.other).select(F.col("dish_key").alias("src"), F.col("other").alias("dst"))
     # Adjacent swaps.
     swaps = long_keys.select(
         "dish_key", F.explode(F.sequence(F.lit(1), F.length("dish_key") - 1)).alias("i")
     ).select("dish_key", F.concat(
         F.expr("substring(dish_key, 1, i - 1)"), F.expr("substring(dish_key, i + 1, 1)"),
         F.expr("substring(dish_key, i, 1)"), F.expr("substring(dish_key, i + 2)")).alias("swapped"))
-    swap_edges = swaps.join(names, (swaps.swapped == names.other) & (swaps.dish_key != names.other)).select(
-        F.col("dish_key").alias("src"), F.col("other").alias("dst"))
-    return group_edges.unionByName(indel).unionByName(swap_edges)
+    return indel.unionByName(swaps.join(names, (swaps.swapped == names.other) & (swaps.dish_key != names.other)).select(
+        F.col("dish_key").alias("src"), F.col("other").alias("dst")))
+
+
+def _edges(keys: DataFrame) -> DataFrame:
+    dels = deletions(keys)
+    # Substitutions: every name of a group (variant, position) is linked to the group's smallest.
+    least = dels.groupBy("variant", "i").agg(F.min("dish_key").alias("dst"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    group_edges = dels.join(least, ["variant", "i"]).select(F.col("dish_key").alias("src"), "dst")
+    return group_edges.unionByName(moved_or_missing(keys, dels))
+
+
+def best_neighbours(weighted: DataFrame, key: str, weight: str) -> DataFrame:
+    """For each name, the heaviest name one edit away, ties to the smallest: ``name, weight, other, other_weight``.
+
+    Names without such neighbours, and those heavier than all of them, may be missing.
+    """
+    names = weighted.select(F.col(key).alias("dish_key"), F.col(weight).alias("weight"))
+    dels = deletions(names)
+    rank = lambda w, name: F.struct((-F.col(w)).alias("lighter"), F.col(name).alias("other"))
+    # Of names that differ in one character, each needs only the group's heaviest.
+    heaviest = dels.groupBy("variant", "i").agg(F.min(rank("weight", "dish_key")).alias("best"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    replaced = dels.join(heaviest, ["variant", "i"]).where("best.other <> dish_key").select(F.col("dish_key").alias("name"), "weight", "best")
+    pairs = moved_or_missing(names, dels)
+    both = pairs.unionByName(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    weigh = lambda end, w: names.select(F.col("dish_key").alias(end), F.col("weight").alias(w))
+    moved = both.join(weigh("src", "weight"), "src").join(weigh("dst", "w"), "dst").select(
+        F.col("src").alias("name"), "weight", rank("w", "dst").alias("best"))
+    return replaced.unionByName(moved).groupBy("name", "weight").agg(F.min("best").alias("best")).select(
+        "name", "weight", "best.other", (-F.col("best.lighter")).alias("other_weight"))
 
 
 def dish_spelling_clusters(clean: DataFrame) -> DataFrame:

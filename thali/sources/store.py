@@ -19,6 +19,7 @@ import os
 import re
 import time
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,10 +85,20 @@ class TableStore:
         """Store ``df`` as table ``name`` and return it read back from storage.
 
         With a declared ``schema`` the table has its columns, and values are
-        converted to their types; one that doesn't fit fails the write.
+        converted to their types; one that doesn't fit fails the write. A
+        registered table is created from that declaration before it is filled,
+        and leaves the catalog again if filling it fails.
         """
         if schema is not None:
             df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+        if schema is not None and register and self.database and not partition_by:
+            self.register(name, schema)
+            try:
+                df.write.insertInto(self.table_name(name), overwrite=True)
+            except Exception:
+                self.spark.sql(f"DROP TABLE IF EXISTS {self.table_name(name)}")
+                raise
+            return self.read(name, schema)
         writer = df.write.mode(mode).format("parquet")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -109,6 +120,17 @@ class TableStore:
             reader = reader.schema(schema)
         return reader.parquet(self.path(name))
 
+    def data_dictionary(self, names: list[str]) -> DataFrame:
+        """One row per column of the named catalog tables: position, type and number of NULLs as stored."""
+        parts = []
+        for name in names:
+            table = self.spark.table(self.table_name(name))
+            nulls = table.agg(F.array(*(F.struct(
+                F.lit(i).alias("position"), F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"),
+                F.count_if(F.col(f.name).isNull()).alias("null_count")) for i, f in enumerate(table.schema, 1))).alias("columns"))
+            parts.append(nulls.select(F.lit(name).alias("table_name"), F.inline("columns")))
+        return reduce(DataFrame.unionByName, parts)
+
     def _fs_exists(self, path: str) -> bool:
         jvm = self.spark.sparkContext._jvm
         jpath = jvm.org.apache.hadoop.fs.Path(path)
