@@ -1,12 +1,15 @@
 """Stored jobs go on where they stopped, and notice replaced input."""
 
 import os
+import re
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from thali.jobs import deliveries, reports
 from thali.plans.star_upsert import StarUpserter
+from thali.sources.store import TableStore
 
 
 @pytest.fixture
@@ -41,3 +44,38 @@ def test_replaced_input_gives_new_results(spark, folder):
     schema = spark.read.parquet(f"{folder}/order_rows.parquet").schema
     spark.createDataFrame(rows, schema).write.mode("overwrite").parquet(f"{folder}/order_rows.parquet")
     assert 0 < reports.total_orders(spark, folder).first()[0] < before
+
+
+def test_a_new_batch_goes_on_from_a_finished_merge(spark, folder, tmp_path):
+    source = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "order_deliveries.parquet"))
+    jobs = [deliveries.delivery_merge_clean, deliveries.incremental_star_upsert, deliveries.dish_rating_upsert]
+    for job in jobs:
+        job(spark, folder)
+    merger, listings = deliveries._merger(spark, folder, "delivery_merge"), deliveries.ListingUpserter(TableStore.lasting(spark, folder, "listings"))
+    before = [merger.applied().count(), listings.log().count()]
+    new = source.where(source.batch_id == source.agg({"batch_id": "max"}).first()[0])
+    new.write.mode("append").parquet(f"{folder}/order_deliveries.parquet")
+    got = [job(spark, folder) for job in jobs]
+    last = merger.applied().orderBy("step", ascending=False).first()
+    assert (last.batch_id, last.step) == (new.first().batch_id, 2)
+    assert [merger.applied().count(), listings.log().count()] == [n + 1 for n in before]
+    assert merger.applied().where("step = 2").count() == 1
+
+    # The same tables in another folder are merged from the start.
+    other = str(tmp_path / uuid.uuid4().hex)
+    for table in ("order_rows", "order_deliveries"):
+        spark.read.parquet(f"{folder}/{table}.parquet").write.parquet(f"{other}/{table}.parquet")
+    key = lambda r: tuple((x is None, str(x)) for x in r)
+    for job, found in zip(jobs, got):
+        text = [c for c in found.columns if not c.endswith("_id")]
+        assert sorted(map(key, found.select(text).collect())) == sorted(map(key, job(spark, other).select(text).collect()))
+
+
+def test_a_step_reads_only_its_own_months(spark, folder):
+    deliveries.delivery_merge_clean(spark, folder)
+    merger = deliveries._merger(spark, folder, "delivery_merge")
+    day = merger.segments().where("order_date is not null").first().order_date
+    stored = merger.stored_months(merger.segments().where(F.col("order_date") == day))
+    assert {r.order_month for r in stored.select("order_month").distinct().collect()} == {day.strftime("%Y-%m")}
+    plan = stored._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*order_month", plan)

@@ -73,7 +73,7 @@ class TableStore:
 
     @classmethod
     def lasting(cls, spark: SparkSession, data_dir: str, purpose: str, *tables: str) -> "TableStore":
-        """The store of a job that goes on where an earlier run stopped, as long as its input files are the same."""
+        """The store of a job that goes on where an earlier run stopped, as long as the named tables have the same files."""
         version = input_version(spark, data_dir, *tables)
         return cls(spark, f"{shared_root(spark)}/thali/{purpose}/{dataset_tag(data_dir)}/{version}")
 
