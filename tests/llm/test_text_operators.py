@@ -239,3 +239,78 @@ def test_odd_rows_and_empty_tables(spark, documents):
                    shard_documents(none), resample(none, labels.withColumnRenamed("toxic", "quality")), score_documents(none, fit(none, labels)),
                    benchmark_passages(none, none.select(F.col("doc_id").alias("item_id"), "text"))):
         assert result.count() == 0
+
+
+def test_fingerprints_of_regular_words_differ(spark):
+    from thali.llm import words as W
+    a, b = "a", "b"
+    for _ in range(10):
+        a, b = a + b, b + a      # 1,024 letters each, alike up to the last bit of a sum modulo a power of two
+    data = np.frombuffer((a + b + a).encode(), np.uint8)
+    n = len(a)
+    one, two, again = W.span_hashes(W.prefix_sums(data), np.array([0, n, 2 * n]), np.array([n, 2 * n, 3 * n]))
+    assert one == again != two
+
+    from tokenizers import Tokenizer
+
+    from thali.llm.token_counts import count_tokens, default_vocabulary
+    library = Tokenizer.from_file(default_vocabulary())
+    got = {r.doc_id: r.n_tokens for r in count_tokens(spark.createDataFrame([(0, a), (1, b)], "doc_id long, text string")).collect()}
+    assert got == {k: len(library.encode(t, add_special_tokens=False)) for k, t in enumerate((a, b))}
+
+
+def test_segment_scan_is_linear():
+    """Doubling a text about doubles the time, also where many small segments stay open."""
+    import time
+
+    def seconds(n):
+        score = np.tile([1.0] + [-0.9 / 20] * 20, n // 21)
+        start = time.perf_counter()
+        maximal_segments(score - 1e-3)
+        return time.perf_counter() - start
+
+    seconds(21_000)
+    assert min(seconds(840_000) for _ in range(3)) < 16 * min(seconds(210_000) for _ in range(3))
+
+
+def test_passages_match_every_window(spark):
+    """Every window of an item's length, compared word by word; repeated words and short texts included."""
+    pick = random.Random(8)
+    items = [prose(600 + k, pick.choice([8, 110, 150])) for k in range(12)] + [" ".join(["so", "it", "goes"] * 9), prose(620, 3)]
+    texts = []
+    for k in range(70):
+        words = items[k % len(items)].split()
+        for _ in range(pick.choice([0, 0, 1, 1, 2])):
+            words[pick.randrange(len(words))] = "changed"
+        texts.append(" ".join([prose(700 + k, pick.choice([0, 1, 30])), *words, *pick.choice([[], ["again"] * 12, prose(800 + k, 30).split()])]))
+
+    def shingles(words):
+        size = min(5, len(words))
+        return {tuple(words[k:k + size]): len(" ".join(words[k:k + size])) for k in range(len(words) - size + 1)}
+
+    split = lambda t: re.findall("[a-z]+", t.lower())
+    clear, never = set(), set()
+    for d, text in enumerate(texts):
+        words = split(text)
+        for i, item in enumerate(items):
+            own, n, best = shingles(split(item)), len(split(item)), 0
+            if len(words) < n:
+                continue
+            for at in range(len(words) - n + 1):
+                window = shingles(words[at:at + n])
+                both = sum(x for s, x in window.items() if s in own)
+                best = max(best, both / (sum(window.values()) + sum(own.values()) - both))
+            # The operator weighs bytes with punctuation, so results near the threshold may differ.
+            clear |= {(d, i)} if best >= 0.83 else set()
+            never |= {(d, i)} if best < 0.77 else set()
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in benchmark_passages(docs, spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()}
+    assert clear <= found and not found & never and len(clear) > 40
+
+
+def test_links_between_size_classes(spark):
+    """Sets of 26 and 39 shingles share two thirds, the least for their sizes."""
+    words = prose(900, 43).replace(".", "").split()
+    words = [f"{w}{k}" for k, w in enumerate(words)]
+    docs = spark.createDataFrame([(1, " ".join(words[:30])), (2, " ".join(words))], "doc_id long, text string")
+    assert {(r.n_shingles, r.component_id) for r in near_duplicates(docs, 5, 0.65).collect()} == {(26, 1), (39, 1)}

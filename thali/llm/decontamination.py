@@ -7,8 +7,8 @@ within ``RADIUS`` bits of an item must agree with it in at least one block up
 to ``RADIUS // BLOCKS`` bits, so looking up the near values of every block
 finds all of them. The exact weighted similarity of the shingles decides.
 
-A window can't be similar enough unless most of it consists of shingles of
-items, so only such windows are fingerprinted. Items are taken in blocks of
+A window can't be similar to an item unless its shingles of items weigh as much
+as most of that item, so only such windows are fingerprinted. Items are taken in blocks of
 bounded size, each of which is held against all documents.
 """
 
@@ -96,17 +96,20 @@ class ItemIndex:
         own = known[lengths == length]
         hits = hits[np.isin(value[hits], own)]
         span = length - size
-        # Starts of windows that hold a hit, moved inside the row.
-        starts = (hits[:, None] - np.arange(span + 1)).reshape(-1)
-        rows = np.repeat(w.row[hits], span + 1)
-        starts = np.unique(np.clip(starts, w.bounds[rows], np.maximum(w.bounds[rows + 1] - length, w.bounds[rows])))
+        # Starts of windows that hold a hit, moved inside the row: the union of one range for each hit.
+        first = w.bounds[w.row[hits]]
+        last = np.maximum(w.bounds[w.row[hits] + 1] - length, first)
+        covered = np.zeros(len(value) + 1, np.int64)
+        np.add.at(covered, np.clip(hits - span, first, last), 1)
+        np.add.at(covered, np.clip(hits, first, last) + 1, -1)
+        starts = np.flatnonzero(np.cumsum(covered) > 0)
         ends = np.minimum(starts + span + 1, w.bounds[w.row[starts] + 1] - size + 1)
         held = np.zeros(len(value) + 1)
         held[hits + 1] = weight[hits]
-        held, total = np.cumsum(held), np.concatenate(([0.0], np.cumsum(weight)))
-        # Repeated shingles count once in a similarity, hence less than the similarity itself is asked for here.
-        enough = held[ends] - held[starts] >= 0.75 * self.similarity * (total[ends] - total[starts])
+        held = np.cumsum(held)
         _, items, prints, near = self.by_length[length]
+        # What a window shares with an item weighs at least this share of the whole item.
+        enough = held[ends] - held[starts] >= self.similarity * min(i[2].sum() for i in items) * (1 - 1e-9)
         for a, b in zip(starts[enough].tolist(), ends[enough].tolist()):
             mine, first = np.unique(value[a:b], return_index=True)
             mass = weight[a:b][first]

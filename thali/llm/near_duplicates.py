@@ -10,8 +10,8 @@ that distance with a probability below ``MISS``. Sets whose sizes alone rule a
 link out are filed apart.
 
 A bucket of ``k`` documents is never turned into ``k * k`` pairs. Documents
-with equal sets are one node. Nodes are first compared with the nearest of
-the random pivots of their buckets, and joined into components. What is then
+with equal sets are one node. Every bucket has a random pivot, and nodes are first
+compared with the pivots that most of their buckets share, and joined into components. What is then
 left are buckets that hold more than one component, mostly of documents that have a passage in common and little else.
 Their nodes are filed anew under their rarest shingles, as many as two sets must
 have for a link to be sure to share one, and those outside a shingle's largest
@@ -35,7 +35,7 @@ from thali.llm.rows import row_key
 from thali.operators.components import connected_components
 
 MISS = 1e-5
-#: Pivots that a node's text is compared with, nearest signatures first.
+#: Pivots that a node is compared with: those of most of its buckets.
 NEAREST = 2
 #: Bits of the sketch that tells how far apart two sets are at least.
 SKETCH = 2048
@@ -108,10 +108,11 @@ def _index_keys(chunks: int, similarity: float):
                 keys.append(((np.arange(chunks) * 4 + wrong) << 48) | (a << 32) | (b << 16) | c)
             keys = np.stack(keys, 2).reshape(len(s), -1)
             nodes, size = batch.column("nid").to_numpy(), batch.column("n_shingles").to_numpy()
-            # The smaller set of a link has at least this share of the larger, which is filed under both sizes.
+            # The smaller set of a link has at least this share of the larger, which is filed under all sizes down to it.
             own, least = size_class(size), size_class(np.maximum(size * (similarity - 0.005), 1))
-            for rows, kind in ((slice(None), own), (own != least, least)):
-                filed = keys[rows] + (kind[rows, None] << 56)
+            for down in range(int((own - least).max()) + 1):
+                rows = own - down >= least
+                filed = keys[rows] + ((own - down)[rows, None] << 56)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(filed.reshape(-1)), pa.array(np.repeat(nodes[rows], 4 * chunks))], ["key", "nid"])
     return run
@@ -127,8 +128,7 @@ def _distances(chunks: int, similarity: float):
                 (a, bits_a), (b, bits_b) = (_symbols(batch.column(c), chunks) for c in ("sig_a", "sig_b"))
                 far, apart = (a != b).sum(1), np.bitwise_count(bits_a ^ bits_b).sum(1, dtype=np.int64)
                 near = (far < 2 * chunks) & (apart <= allowed * (batch.column("n_a").to_numpy() + batch.column("n_b").to_numpy()))
-                yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(far, pa.int64())],
-                                                 ["a", "b", "distance"]).filter(pa.array(near))
+                yield batch.select(["a", "b"]).filter(pa.array(near))
     return run
 
 
@@ -215,7 +215,7 @@ def _grouped(docs: DataFrame, shingle_words: int, similarity: float, id_col: str
 
     def within(pairs: DataFrame) -> DataFrame:
         side = lambda n: signatures.select(F.col("nid").alias(n), F.col("n_shingles").alias(f"n_{n}"), F.col("signature").alias(f"sig_{n}"))
-        return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_distances(chunks, similarity), "a long, b long, distance long")
+        return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_distances(chunks, similarity), "a long, b long")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         side = lambda n: texts.select(F.col("nid").alias(n), F.col("text").alias(f"text_{n}"))
@@ -232,12 +232,11 @@ def _grouped(docs: DataFrame, shingle_words: int, similarity: float, id_col: str
         return members.join(mixed, "key").select("nid", "component").distinct().checkpoint()
 
     pivots = shared.groupBy("key").agg(F.min_by("nid", F.xxhash64("key", "nid")).alias("pivot"))
-    pairs = (shared.join(pivots, "key").where("nid <> pivot")
-             .select(F.col("nid").alias("a"), F.col("pivot").alias("b")).distinct())
-    nearest = (within(pairs).groupBy("a")
-               .agg(F.slice(F.sort_array(F.collect_list(F.struct("distance", "b"))), 1, NEAREST).alias("nearest"))
-               .select("a", F.explode("nearest").alias("p")).select("a", F.col("p.b").alias("b")))
-    links = confirmed(nearest)
+    pairs = (shared.join(pivots, "key").where("nid <> pivot").groupBy(F.col("nid").alias("a"), F.col("pivot").alias("b"))
+             .agg(F.count(F.lit(1)).alias("n")).groupBy("a")
+             .agg(F.slice(F.sort_array(F.collect_list(F.struct("n", "b")), asc=False), 1, NEAREST).alias("nearest"))
+             .select("a", F.explode("nearest").alias("p")).select("a", F.col("p.b").alias("b")))
+    links = confirmed(within(pairs))
     left = unsettled(links)
 
     if not left.isEmpty():

@@ -45,8 +45,8 @@ def runs(texts: W.Texts, length: int, gram: int) -> tuple[np.ndarray, ...]:
     n = len(texts.data)
     if n < length:
         return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),) * 2
-    sums, at, width = W.prefix_sums(texts.data), np.arange(n - gram + 1), length - gram + 1
-    value = W.span_hashes(sums, at, at + gram)
+    sums, at, width = W.plain_sums(texts.data), np.arange(n - gram + 1), length - gram + 1
+    value = W.plain_hashes(sums, at, at + gram)
     # The smallest value of every window of q-grams, from running minima of blocks as wide as a window.
     grid = np.full(-(-len(at) // width) * width, np.iinfo(np.uint64).max, np.uint64)
     grid[:len(at)] = (value & ~_LOW) | at.astype(np.uint64)
@@ -61,7 +61,7 @@ def runs(texts: W.Texts, length: int, gram: int) -> tuple[np.ndarray, ...]:
     change[1:-1] = (pointer[1:] != pointer[:-1]) | (row[1:] != row[:-1]) | (inside[1:] != inside[:-1])
     first, last = np.flatnonzero(inside & change[:-1]), np.flatnonzero(inside & change[1:])
     pointer = pointer[first]
-    whole = W.mix(W.span_hashes(sums, first, last + length) + (pointer - first).astype(np.uint64))
+    whole = W.mix(W.plain_hashes(sums, first, last + length) + (pointer - first).astype(np.uint64))
     return row[first], first, last, value[pointer], whole
 
 
@@ -98,12 +98,12 @@ def _strings(length: int):
         for batch in batches:
             data, offsets = W.text_column(unpack(batch.column("packed")))
             for row, spoken in enumerate(batch.column("runs").to_pylist()):
-                sums = W.prefix_sums(data[offsets[row]:offsets[row + 1]])
+                sums = W.plain_sums(data[offsets[row]:offsets[row + 1]])
                 count = np.array([r["strings"] for r in spoken])
                 at = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
                 start = np.repeat([r["first"] for r in spoken], count) + at
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(W.span_hashes(sums, start, start + length).view(np.int64)),
+                    [pa.array(W.plain_hashes(sums, start, start + length).view(np.int64)),
                      pa.array(np.repeat(np.array([r["run"] for r in spoken], np.int64), count)), pa.array(at.astype(np.int16)),
                      pa.array(np.repeat([r["n"] == 1 for r in spoken], count))], ["string", "run", "at", "open"])
     return run

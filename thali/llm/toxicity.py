@@ -84,19 +84,20 @@ def maximal_segments(score: np.ndarray) -> list[tuple[int, int, float]]:
     No segment can be extended or cut to score more, and they don't overlap.
     """
     total = np.concatenate(([0.0], np.cumsum(score)))
-    open_: list[tuple[int, int, float, float]] = []  # start, end, sum before, sum after
+    # Start, end, sum before, sum after, and the nearest earlier segment with a lower sum before.
+    open_: list[tuple[int, int, float, float, int]] = []
     for at in np.flatnonzero(score > 0).tolist():
         start, end, low, high = at, at + 1, total[at], total[at + 1]
         while True:
             k = len(open_) - 1
             while k >= 0 and open_[k][2] >= low:
-                k -= 1
+                k = open_[k][4]
             if k < 0 or open_[k][3] >= high:
                 break
             start, low = open_[k][0], open_[k][2]
             del open_[k:]
-        open_.append((start, end, low, high))
-    return [(a, b, float(high - low)) for a, b, low, high in open_]
+        open_.append((start, end, low, high, k))
+    return [(a, b, float(high - low)) for a, b, low, high, _ in open_]
 
 
 def segments_of(w: W.Words, model: Model):

@@ -19,9 +19,16 @@ SLICE_BYTES = 1 << 20
 #: Rows of a slice: twelve bits, so that a row number fits beside a fingerprint.
 SLICE_ROWS = 1 << 12
 
+#: Fingerprints are polynomials of the bytes modulo two primes. (Modulo a power of two, long regular texts collide.)
+_PRIMES = (2**31 - 1, 2**31 - 19)
+_BASES = (1_482_907_561, 1_906_354_877)
+#: Texts of up to this length can be summed before they are reduced.
+_SHORT = 1 << 23
+_powers = [np.ones((2, 1), np.uint64) for _ in _PRIMES]
+
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
-_powers = np.ones(1, np.uint64), np.ones(1, np.uint64)
+_plain_powers = np.ones(1, np.uint64), np.ones(1, np.uint64)
 
 _SPACES = [0x20, *range(0x09, 0x0E)]
 #: Bytes that belong to words separated by white space.
@@ -47,26 +54,52 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _powers_to(n: int) -> tuple[np.ndarray, np.ndarray]:
-    global _powers
-    if len(_powers[0]) < n:
-        steps = np.ones((2, max(n, SLICE_BYTES + 1)), np.uint64)
-        steps[:, 1:] = np.array([[_BASE], [_BASE_INVERSE]], np.uint64)
-        _powers = tuple(np.cumprod(steps, axis=1))
+def _powers_to(n: int) -> list[np.ndarray]:
+    """For each prime, the powers of its base and of the base's inverse."""
+    for k, (prime, base) in enumerate(zip(_PRIMES, _BASES)):
+        while _powers[k].shape[1] < n:
+            size = _powers[k].shape[1]
+            step = np.array([[pow(base, size, prime)], [pow(base, -size, prime)]], np.uint64)
+            _powers[k] = np.concatenate((_powers[k], _powers[k] * step % np.uint64(prime)), axis=1)
     return _powers
 
 
 def prefix_sums(data: np.ndarray) -> np.ndarray:
     """Running sums from which ``span_hashes`` takes the fingerprint of any byte range."""
-    forward, _ = _powers_to(len(data) + 1)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * forward[:len(data)], out=sums[1:])
+    sums, values = np.zeros((2, len(data) + 1), np.uint64), data.astype(np.uint64) + np.uint64(1)
+    for own, prime, powers in zip(sums, _PRIMES, _powers_to(len(data) + 1)):
+        terms = values * powers[0, :len(data)]
+        np.cumsum(terms if len(data) <= _SHORT else terms % np.uint64(prime), out=own[1:])
     return sums
 
 
 def span_hashes(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """Fingerprints of the byte ranges ``[start, end)``; equal bytes give equal values."""
-    return mix((sums[end] - sums[start]) * _powers_to(len(sums))[1][start])
+    first, second = ((own[end] - own[start]) % np.uint64(prime) * powers[1, start] % np.uint64(prime)
+                     for own, prime, powers in zip(sums, _PRIMES, _powers_to(sums.shape[1])))
+    return mix(first << np.uint64(32) | second)
+
+
+def _plain_powers_to(n: int) -> tuple[np.ndarray, np.ndarray]:
+    global _plain_powers
+    if len(_plain_powers[0]) < n:
+        steps = np.ones((2, max(n, SLICE_BYTES + 1)), np.uint64)
+        steps[:, 1:] = np.array([[_BASE], [_BASE_INVERSE]], np.uint64)
+        _plain_powers = tuple(np.cumprod(steps, axis=1))
+    return _plain_powers
+
+
+def plain_sums(data: np.ndarray) -> np.ndarray:
+    """As ``prefix_sums`` but modulo 2^64, for ranges of a few hundred bytes at every place of a text."""
+    forward, _ = _plain_powers_to(len(data) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * forward[:len(data)], out=sums[1:])
+    return sums
+
+
+def plain_hashes(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """As ``span_hashes``, of ``plain_sums``."""
+    return mix((sums[end] - sums[start]) * _plain_powers_to(len(sums))[1][start])
 
 
 @dataclass
