@@ -10,8 +10,10 @@ that distance with a probability below ``MISS``. Sets whose sizes alone rule a
 link out are filed apart.
 
 A bucket of ``k`` documents is never turned into ``k * k`` pairs. Documents
-with equal sets are one node. Every bucket has a random pivot, and nodes are first
-compared with the pivots that most of their buckets share, and joined into components. What is then
+with equal sets are one node. The pivot of a bucket is its node with the most
+bucket mates overall, which in a group of copies is the one closest to all
+others. Nodes are first compared with the pivots that most of their buckets have,
+and joined into components. What is then
 left are buckets that hold more than one component, mostly of documents that have a passage in common and little else.
 Their nodes are filed anew under their rarest shingles, as many as two sets must
 have for a link to be sure to share one, and those outside a shingle's largest
@@ -36,7 +38,7 @@ from thali.operators.components import connected_components
 
 MISS = 1e-5
 #: Pivots that a node is compared with: those of most of its buckets.
-NEAREST = 2
+NEAREST = 6
 #: Bits of the sketch that tells how far apart two sets are at least.
 SKETCH = 2048
 #: A shingle is the rarer the fewer of these numbers of nodes it exceeds.
@@ -206,7 +208,7 @@ def _grouped(docs: DataFrame, shingle_words: int, similarity: float, id_col: str
              .withColumn("nid", F.monotonically_increasing_id()).checkpoint())
 
     keys = nodes.select("nid", "n_shingles", "signature").mapInArrow(_index_keys(chunks, similarity), "key long, nid long")
-    shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
+    shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     shared = keys.join(shared, "key").checkpoint()
     near = shared.select("nid").distinct().join(nodes, "nid")
     texts = (packed_texts(rows.select("row_key", "text"), near.select("nid", "row_key"), "row_key")
@@ -231,7 +233,8 @@ def _grouped(docs: DataFrame, shingle_words: int, similarity: float, id_col: str
                  .where("x < y").select("key"))
         return members.join(mixed, "key").select("nid", "component").distinct().checkpoint()
 
-    pivots = shared.groupBy("key").agg(F.min_by("nid", F.xxhash64("key", "nid")).alias("pivot"))
+    central = shared.groupBy("nid").agg(F.sum("n").alias("mates"))
+    pivots = shared.join(central, "nid").groupBy("key").agg(F.max_by("nid", F.struct("mates", "nid")).alias("pivot"))
     pairs = (shared.join(pivots, "key").where("nid <> pivot").groupBy(F.col("nid").alias("a"), F.col("pivot").alias("b"))
              .agg(F.count(F.lit(1)).alias("n")).groupBy("a")
              .agg(F.slice(F.sort_array(F.collect_list(F.struct("n", "b")), asc=False), 1, NEAREST).alias("nearest"))
