@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from thali.llm import words as W
 from thali.llm.membership import Bitmap, packed_texts, unpack
-from thali.llm.rows import row_key
+from thali.llm.rows import kept, row_key
 from thali.operators.components import connected_components
 
 MISS = 1e-5
@@ -213,7 +213,7 @@ def _grouped(docs: DataFrame, shingle_words: int, similarity: float, id_col: str
     near = shared.select("nid").distinct().join(nodes, "nid")
     texts = (packed_texts(rows.select("row_key", "text"), near.select("nid", "row_key"), "row_key")
              .groupBy("nid").agg(F.first("packed").alias("text")).checkpoint())
-    signatures = near.select("nid", "n_shingles", "signature").checkpoint()
+    signatures = kept(near.select("nid", "n_shingles", "signature"))
 
     def within(pairs: DataFrame) -> DataFrame:
         side = lambda n: signatures.select(F.col("nid").alias(n), F.col("n_shingles").alias(f"n_{n}"), F.col("signature").alias(f"sig_{n}"))
@@ -221,8 +221,8 @@ def _grouped(docs: DataFrame, shingle_words: int, similarity: float, id_col: str
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         side = lambda n: texts.select(F.col("nid").alias(n), F.col("text").alias(f"text_{n}"))
-        return (pairs.select("a", "b").join(side("a"), "a").join(side("b"), "b")
-                .mapInArrow(_confirm(shingle_words, percent), "a long, b long").checkpoint())
+        return kept(pairs.select("a", "b").join(side("a"), "a").join(side("b"), "b")
+                    .mapInArrow(_confirm(shingle_words, percent), "a long, b long"))
 
     def unsettled(links: DataFrame) -> DataFrame:
         """Nodes of buckets that hold several components of ``links``, with their component."""
@@ -231,7 +231,7 @@ def _grouped(docs: DataFrame, shingle_words: int, similarity: float, id_col: str
                    .select("key", "nid", F.coalesce("component", "nid").alias("component"))).checkpoint()
         mixed = (members.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y"))
                  .where("x < y").select("key"))
-        return members.join(mixed, "key").select("nid", "component").distinct().checkpoint()
+        return kept(members.join(mixed, "key").select("nid", "component").distinct())
 
     central = shared.groupBy("nid").agg(F.sum("n").alias("mates"))
     pivots = shared.join(central, "nid").groupBy("key").agg(F.max_by("nid", F.struct("mates", "nid")).alias("pivot"))
@@ -247,8 +247,8 @@ def _grouped(docs: DataFrame, shingle_words: int, similarity: float, id_col: str
         counts = (sets.select("text").mapInArrow(_node_shingles(shingle_words), "shingle long, n long")
                   .groupBy("shingle").agg(F.sum("n").alias("n")).where("n > 1").checkpoint())
         often = [spark.sparkContext.broadcast(Bitmap(counts.where(F.col("n") > n).select("shingle"))) for n in OFTEN]
-        filed = (sets.mapInArrow(_rarest_shingles(shingle_words, percent, often), "key long, nid long, size long, ahead long")
-                 .join(left, "nid").checkpoint())
+        filed = kept(sets.mapInArrow(_rarest_shingles(shingle_words, percent, often), "key long, nid long, size long, ahead long")
+                     .join(left, "nid"))
         sizes = filed.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
         largest = (sizes.groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("largest"),
                                             F.count(F.lit(1)).alias("components")).where("components > 1"))
@@ -261,7 +261,7 @@ def _grouped(docs: DataFrame, shingle_words: int, similarity: float, id_col: str
                 .select(F.least("a", "nid").alias("a"), F.greatest("a", "nid").alias("b")).distinct())
         links = links.unionByName(confirmed(within(rest)))
 
-    named = connected_components(links).toDF("nid", "component")
+    named = kept(connected_components(links).toDF("nid", "component"))
     grouped = nodes.join(named, "nid", "left").select("node", "least_id", F.coalesce("component", "nid").alias("component"))
     smallest = grouped.groupBy("component").agg(F.min("least_id").alias("component_id"))
     groups = grouped.join(smallest, "component").select("node", "component", "component_id")

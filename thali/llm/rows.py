@@ -1,6 +1,6 @@
 """Small column helpers shared by the operators."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -30,3 +30,13 @@ def word_count(column: str = "text") -> Column:
 def text_bytes(column: str = "text") -> Column:
     """UTF-8 bytes of the text plus one for its end."""
     return (F.octet_length(whole_text(column)) + 1).cast("long")
+
+
+def kept(rows: DataFrame) -> DataFrame:
+    """``rows`` checkpointed, after letting go of the shuffle files of earlier steps.
+
+    Spark deletes a shuffle's files once the driver's JVM has collected the plan
+    that made them, which otherwise may take longer than a job of many short steps.
+    """
+    rows.sparkSession.sparkContext._jvm.System.gc()
+    return rows.checkpoint()
