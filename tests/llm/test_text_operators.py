@@ -278,7 +278,7 @@ def test_passages_match_every_window(spark):
     pick = random.Random(8)
     items = [prose(600 + k, pick.choice([8, 110, 150])) for k in range(12)] + [" ".join(["so", "it", "goes"] * 9), prose(620, 3)]
     texts = []
-    for k in range(70):
+    for k in range(120):
         words = items[k % len(items)].split()
         for _ in range(pick.choice([0, 0, 1, 1, 2])):
             words[pick.randrange(len(words))] = "changed"
@@ -305,7 +305,8 @@ def test_passages_match_every_window(spark):
             never |= {(d, i)} if best < 0.77 else set()
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {(r.doc_id, r.item_id) for r in benchmark_passages(docs, spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()}
-    assert clear <= found and not found & never and len(clear) > 40
+    assert clear - found == set() and found & never == set()
+    assert len(clear) > 40
 
 
 def test_links_between_size_classes(spark):
