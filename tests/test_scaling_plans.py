@@ -38,3 +38,17 @@ def test_deduplication_shuffles_rows_once(spark, store):
     kept = deduplicate(rows, spellings)
     assert kept.count() == 3
     assert _plan(kept).count("Exchange hashpartitioning") == 1
+
+
+def test_searched_pairs_are_never_broadcast(spark, monkeypatch):
+    seen = []
+    search = hard_negatives._search
+    vectors = spark.range(200).select(F.col("id").alias("vec_id"), (F.col("id") % 3).alias("label"),
+                                      F.array(F.sin("id"), F.cos("id")).alias("embedding"))
+    monkeypatch.setattr(hard_negatives, "BLOCK_ROWS", 50)
+    monkeypatch.setattr(hard_negatives, "_search", lambda *a: seen.append(a) or search(*a))
+    found = hard_negatives.mine_hard_negatives(vectors, vectors.where("vec_id % 20 = 0"))
+    found.collect()
+    assert len(seen) == 2
+    plan = _plan(found)
+    assert "SortMergeJoin [block" in plan and "BroadcastHashJoin [block" not in plan

@@ -148,7 +148,8 @@ def _best(index: DataFrame, blocks: int, anchors: DataFrame, same_label: bool, k
     """The ``k`` best rows of all blocks for each window of each anchor, ranked from 1."""
     packs = anchors.repartition(max(1, -(-anchors.count() // PACK_ANCHORS))).mapInArrow(
         _pack_anchors, _PACK_SQL)
-    units = packs.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).join(index, "block")
+    # Every pack is repeated for every block, which Spark can't foresee: it must not take the pairs for a small table to broadcast.
+    units = packs.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).hint("merge").join(index.hint("merge"), "block")
     found = units.mapInArrow(_search(same_label, k), "anchor_id long, place int, id long, score long")
     best_first = Window.partitionBy("anchor_id", "place").orderBy(F.desc("score"), "id")
     return found.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
