@@ -1,6 +1,6 @@
 """Reports and state over delivered order batches."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thali.functions.dates import month_index, utc_date
@@ -36,20 +36,18 @@ def listing_candidates(deliveries: DataFrame) -> DataFrame:
                        F.col("delivered_at").alias("as_of"), "batch_id")
 
 
-def latest_listings(candidates: DataFrame, collation: str = COLLATION) -> DataFrame:
+def latest_listings(candidates: DataFrame, spellings: DataFrame = None, collation: str = COLLATION) -> DataFrame:
     """One row per listing with the figures of its latest row.
 
     Latest means greatest ``as_of``, then ``batch_id``, then ``rating_count``
     (NULL lowest), then ``rating``. Each part shows its smallest spelling.
     Both choices are associative, so stored listings can be merged with new
     candidate rows and give the same result as a full recomputation.
+    ``spellings`` are those of the listing parts, by default derived in one extra scan.
     """
-    spellings = column_spellings(candidates, LISTING_PARTS, collation=collation)
+    if spellings is None:
+        spellings = column_spellings(candidates, LISTING_PARTS, collation=collation)
     keyed = attach_canon(candidates, spellings, LISTING_PARTS, LISTING_KEYS)
-    latest = Window.partitionBy(*LISTING_KEYS).orderBy(
-        F.col("as_of").desc(), F.col("batch_id").desc(), F.col("rating_count").desc_nulls_last(),
-        F.col("rating").desc())
-    names = Window.partitionBy(*LISTING_KEYS)
-    return (keyed.withColumns({p: F.min(p).over(names) for p in LISTING_PARTS})
-            .withColumn("__rn", F.row_number().over(latest)).where(F.col("__rn") == 1)
-            .select(*LISTING_PARTS, "rating", "rating_count", "as_of", "batch_id"))
+    latest = F.max(F.struct("as_of", "batch_id", "rating_count", "rating"))
+    return (keyed.groupBy(*LISTING_KEYS).agg(latest.alias("latest"), *[F.min(p).alias(p) for p in LISTING_PARTS])
+            .select(*LISTING_PARTS, "latest.rating", "latest.rating_count", "latest.as_of", "latest.batch_id"))

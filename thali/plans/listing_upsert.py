@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thali.operators.deliveries import latest_listings, listing_candidates
+from thali.functions.text import column_spellings
+from thali.operators.deliveries import LISTING_PARTS, latest_listings, listing_candidates
 from thali.sources.store import TableStore
 
 LOG_SCHEMA = "batch_id long, version long"
@@ -38,11 +39,12 @@ class ListingUpserter:
         if not todo:
             return False
         ids, version = [r.batch_id for r in todo], self._version()
-        rows = listing_candidates(deliveries.where(F.col("batch_id").isin(ids)))
+        log = self.store.spark.createDataFrame([(b, version + 1) for b in ids], LOG_SCHEMA)
+        rows = listing_candidates(deliveries.join(F.broadcast(log.select("batch_id")), "batch_id", "left_semi"))
         if version:
             rows = self._listings(version).unionByName(rows)
-        self.store.write(latest_listings(rows), f"listings_v{version + 1:05d}", register=False)
-        log = self.store.spark.createDataFrame([(b, version + 1) for b in ids], LOG_SCHEMA)
+        spellings = self.store.write(column_spellings(rows, LISTING_PARTS), f"spellings_v{version + 1:05d}", register=False)
+        self.store.write(latest_listings(rows, spellings), f"listings_v{version + 1:05d}", register=False)
         log.write.mode("append").parquet(self.store.path("log"))
         return True
 
