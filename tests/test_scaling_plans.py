@@ -40,6 +40,10 @@ def test_deduplication_shuffles_rows_once(spark, store):
     assert _plan(kept).count("Exchange hashpartitioning") == 1
 
 
+def test_a_backlog_is_merged_in_one_step():
+    assert jobs.BATCHES_PER_STEP >= 10_000
+
+
 def test_searched_pairs_are_never_broadcast(spark, monkeypatch):
     seen = []
     search = hard_negatives._search
