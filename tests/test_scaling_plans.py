@@ -44,6 +44,22 @@ def test_a_backlog_is_merged_in_one_step():
     assert jobs.BATCHES_PER_STEP >= 10_000
 
 
+def test_watermark_follows_batches_that_share_a_micro_batch(spark, store, tmp_path):
+    start = dt.datetime(2024, 1, 1)
+    days = [[20], [1, 15], [40, 13], [32, 33], [34]]
+    rows = [("Goa", "Panaji", dt.date(2024, 1, 1) + dt.timedelta(d), "Bar", "Fort", "Sweets", "Peda", D("10.00"), D("4.0"), 3)
+            for batch in days for d in batch]
+    at = [(i, start + dt.timedelta(i)) for i, batch in enumerate(days) for _ in batch]
+    values = dict(zip(ORDER_SCHEMA.fieldNames(), zip(*rows))) | dict(zip(("batch_id", "delivered_at"), zip(*at)))
+    table = spark.createDataFrame(list(zip(*(values[f] for f in DELIVERY_SCHEMA.fieldNames()))), DELIVERY_SCHEMA)
+    for i in range(len(days)):
+        table.where(F.col("batch_id") == i).coalesce(1).write.parquet(f"{tmp_path}/in/unit={i}")
+    stream = DailyWatermarkStream(store)
+    assert stream.run(f"{tmp_path}/in/*/*.parquet", files_per_step=10)
+    assert stream.dropped == 1 + 0 + 0 + 1 + 0
+    assert sorted(stream.daily().collect()) == sorted(daily_orders_with_watermark(table).collect())
+
+
 def test_searched_pairs_are_never_broadcast(spark, monkeypatch):
     seen = []
     search = hard_negatives._search
