@@ -12,7 +12,9 @@ from thali.jobs import deliveries as jobs
 from thali.llm import hard_negatives
 from thali.operators.cleaning import deduplicate, normalised_text
 from thali.schemas import DELIVERY_SCHEMA, ORDER_SCHEMA, TEXT_COLUMNS
-from thali.streaming.deliveries import DailyWatermarkStream, daily_orders_with_watermark
+from thali.streaming.deliveries import (
+    LISTING_TASKS, DailyWatermarkStream, daily_orders_with_watermark, listing_in_few_tasks,
+)
 
 ROWS = [("Goa", "Panaji", dt.date(2024, 1, 1), name, "Fort", "Sweets", "Peda", D("10.00"), D("4.0"), 3)
         for name in ("Café Uno", "cafe uno", " CAFE UNO ", "Straße", "strasse", "Bar")]
@@ -60,6 +62,13 @@ def test_watermark_follows_batches_that_share_a_micro_batch(spark, store, tmp_pa
     assert sorted(stream.daily().collect()) == sorted(daily_orders_with_watermark(table).collect())
 
 
+def test_landed_files_are_listed_in_few_tasks(spark):
+    before = spark.conf.get(LISTING_TASKS)
+    with listing_in_few_tasks(spark):
+        assert int(spark.conf.get(LISTING_TASKS)) <= 4 * spark.sparkContext.defaultParallelism < int(before)
+    assert spark.conf.get(LISTING_TASKS) == before
+
+
 def test_searched_pairs_are_never_broadcast(spark, monkeypatch):
     seen = []
     search = hard_negatives._search
