@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from thali.functions.text import ACCENTED, collated, column_spellings, folded
 from thali.jobs import deliveries as jobs
 from thali.llm import hard_negatives
-from thali.operators.cleaning import deduplicate, normalised_text
+from thali.operators import cleaning
+from thali.operators.cleaning import deduplicate, deduplicate_hashed, normalised_text, repeated_keys, with_key_hash
 from thali.schemas import DELIVERY_SCHEMA, ORDER_SCHEMA, TEXT_COLUMNS
 from thali.streaming.deliveries import (
     LISTING_TASKS, DailyWatermarkStream, daily_orders_with_watermark, listing_in_few_tasks,
@@ -42,6 +43,20 @@ def test_deduplication_shuffles_rows_once(spark, store):
     assert _plan(kept).count("Exchange hashpartitioning") == 1
 
 
+def test_only_rows_with_copies_are_sorted_and_shuffled(spark, store, monkeypatch):
+    others = [("Goa", None, dt.date(2024, 1, 1), f"Bar {i}", "Fort", "Sweets", "Peda", D("10.00"), None, 3) for i in range(500)]
+    rows = spark.createDataFrame(ROWS + others + others[:20], ORDER_SCHEMA)
+    spellings = store.write(column_spellings(rows, TEXT_COLUMNS, normalise=normalised_text), "spellings", register=False)
+    hashed = store.write(with_key_hash(rows, spellings), "hashed", register=False)
+    repeated = store.write(repeated_keys(hashed), "repeated", register=False)
+    shuffled = []
+    by_key = cleaning.deduplicate_keyed
+    monkeypatch.setattr(cleaning, "deduplicate_keyed", lambda keyed: shuffled.append(keyed.count()) or by_key(keyed))
+    kept = deduplicate_hashed(hashed, repeated, spellings).collect()
+    assert shuffled == [5 + 40]
+    assert sorted(map(str, kept)) == sorted(map(str, deduplicate(rows, spellings).collect())) and len(kept) == 503
+
+
 def test_a_backlog_is_merged_in_one_step():
     assert jobs.BATCHES_PER_STEP >= 10_000
 

@@ -33,7 +33,7 @@ def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """One staged row per duplicate key, raw values unchanged."""
     wh = Warehouse.of(spark, data_dir)
-    return cleaning.deduplicate(wh.raw, wh.raw_spellings)
+    return wh.deduplicated
 
 
 def trim_text_columns(spark: SparkSession, data_dir: str) -> DataFrame:
