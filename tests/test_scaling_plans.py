@@ -12,6 +12,7 @@ from thali.jobs import deliveries as jobs
 from thali.llm import hard_negatives
 from thali.operators import cleaning
 from thali.operators.cleaning import deduplicate, deduplicate_hashed, normalised_text, repeated_keys, with_key_hash
+from thali.operators.star import Star, key_violations
 from thali.schemas import DELIVERY_SCHEMA, ORDER_SCHEMA, TEXT_COLUMNS
 from thali.streaming.deliveries import (
     LISTING_TASKS, DailyWatermarkStream, daily_orders_with_watermark, listing_in_few_tasks,
@@ -57,6 +58,18 @@ def test_only_rows_with_copies_are_sorted_and_shuffled(spark, store, monkeypatch
     assert sorted(map(str, kept)) == sorted(map(str, deduplicate(rows, spellings).collect())) and len(kept) == 503
 
 
+def test_key_audit_counts_without_shuffling_fact_rows(spark):
+    ids = ["date_id", "location_id", "restaurant_id", "category_id", "dish_id"]
+    dims = [spark.createDataFrame([(1,), (2,), (70,)], f"{c} long") for c in ids[:-1]]
+    dims.append(spark.createDataFrame([(1,), (1,), (None,)], "dish_id long"))
+    fact = spark.createDataFrame([(o, 1, 2, 70, d, 1) for o, d in [(-1, 1), (0, 3), (63, 3), (64, None), (64, 1), (None, 2), (None, 2)]],
+                                 "order_id long, " + ", ".join(f"{c} long" for c in ids))
+    audit = key_violations(Star(None, *dims, fact))
+    found = {(r.table_name, r.column_name): r.violations for r in audit.where("violations > 0").collect()}
+    assert found == {("dim_dish", "dish_id"): 2, ("fact_orders", "order_id"): 3, ("fact_orders", "category_id"): 2}
+    assert "hashpartitioning(order_id" not in _plan(audit)
+
+
 def test_a_backlog_is_merged_in_one_step():
     assert jobs.BATCHES_PER_STEP >= 10_000
 
