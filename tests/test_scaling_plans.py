@@ -14,6 +14,7 @@ from thali.operators import cleaning
 from thali.operators.cleaning import deduplicate, deduplicate_hashed, normalised_text, repeated_keys, with_key_hash
 from thali.operators.star import Star, key_violations
 from thali.schemas import DELIVERY_SCHEMA, ORDER_SCHEMA, TEXT_COLUMNS
+from thali.sources.csv_records import read_csv_records
 from thali.streaming.deliveries import (
     LISTING_TASKS, DailyWatermarkStream, daily_orders_with_watermark, listing_in_few_tasks,
 )
@@ -70,6 +71,12 @@ def test_key_audit_counts_without_shuffling_fact_rows(spark):
     assert "hashpartitioning(order_id" not in _plan(audit)
 
 
+def test_csv_records_stay_in_place_and_are_joined_from_lines_twice_at_most(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("h\na,b\n")
+    plan = _plan(read_csv_records(spark, str(tmp_path)))
+    assert plan.count("MapInArrow") == 2 and "SortMergeJoin" not in plan
+
+
 def test_a_backlog_is_merged_in_one_step():
     assert jobs.BATCHES_PER_STEP >= 10_000
 

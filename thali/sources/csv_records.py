@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-WHOLE, EDGE, OPEN_EDGE, END = range(4)
+WHOLE, EDGE, OPEN_EDGE = range(3)
 _FIELDS = ["file_path", "landed_at", "split", "place", "kind", "line"]
 
 
@@ -58,39 +58,42 @@ class _Split:
         return texts, places, kinds
 
     def close(self) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-        """The open record at the end of the split, if any, and a row with its number of lines."""
-        left = [("\n".join(self.pending), self.started, OPEN_EDGE)] if self.pending else []
-        texts, places, kinds = zip(*left, (None, self.place, END))
-        return pa.array(texts, pa.string()), np.array(places), np.array(kinds)
-
-
-def _records(batches):
-    """Join the lines of each split; rows of a split arrive together and in order."""
-    split, key = None, None
-
-    def rows(found):
-        texts, places, kinds = found
-        same = lambda value, kind: pa.array([value], kind).take(pa.array(np.zeros(len(texts), np.int64)))
-        path, landed, start = key
-        return pa.RecordBatch.from_arrays(
-            [same(path, pa.string()), same(landed, pa.timestamp("us", "UTC")), same(start, pa.int64()), pa.array(places, pa.int64()),
-             pa.array(kinds, pa.int32()), texts.cast(pa.string())], _FIELDS)
-
-    for batch in batches:
-        start = batch.column("split").to_numpy(zero_copy_only=False)
-        path = batch.column("file_path").dictionary_encode().indices.to_numpy(zero_copy_only=False)
-        cuts = np.flatnonzero((np.diff(start) != 0) | (np.diff(path) != 0)) + 1
-        for a, b in zip([0, *cuts], [*cuts, batch.num_rows]):
-            if a == b:
-                continue
-            here = tuple(batch.column(c)[int(a)].as_py() for c in ("file_path", "landed_at", "split"))
-            if here != key:
-                if split:
-                    yield rows(split.close())
-                split, key = _Split(), here
-            yield rows(split.add(batch.column("line").slice(a, b - a)))
-    if split:
-        yield rows(split.close())
+        """The open record at the end of the split, if any."""
+        n = int(bool(self.pending))
+        return pa.array(["\n".join(self.pending)][:n], pa.string()), np.full(n, self.started), np.full(n, OPEN_EDGE)
+
+
+def _records(edges: bool):
+    """Join the lines of each split, whose rows arrive together and in order; give its edges or all other records."""
+    def run(batches):
+        split, key = None, None
+
+        def rows(found):
+            texts, places, kinds = found
+            wanted = (kinds != WHOLE) == edges
+            texts, places, kinds = texts.filter(pa.array(wanted)), places[wanted], kinds[wanted]
+            same = lambda value, kind: pa.array([value], kind).take(pa.array(np.zeros(len(texts), np.int64)))
+            path, landed, start = key
+            return pa.RecordBatch.from_arrays(
+                [same(path, pa.string()), same(landed, pa.timestamp("us", "UTC")), same(start, pa.int64()), pa.array(places, pa.int64()),
+                 pa.array(kinds, pa.int32()), texts.cast(pa.string())], _FIELDS)
+
+        for batch in batches:
+            start = batch.column("split").to_numpy(zero_copy_only=False)
+            path = batch.column("file_path").dictionary_encode().indices.to_numpy(zero_copy_only=False)
+            cuts = np.flatnonzero((np.diff(start) != 0) | (np.diff(path) != 0)) + 1
+            for a, b in zip([0, *cuts], [*cuts, batch.num_rows]):
+                if a == b:
+                    continue
+                here = tuple(batch.column(c)[int(a)].as_py() for c in ("file_path", "landed_at", "split"))
+                if here != key:
+                    if split:
+                        yield rows(split.close())
+                    split, key = _Split(), here
+                yield rows(split.add(batch.column("line").slice(a, b - a)))
+        if split:
+            yield rows(split.close())
+    return run
 
 
 def read_csv_records(spark: SparkSession, path: str | list[str]) -> DataFrame:
@@ -103,20 +106,21 @@ def read_csv_records(spark: SparkSession, path: str | list[str]) -> DataFrame:
     lines = spark.read.option("lineSep", "\n").text(path).select(
         F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_modification_time").alias("landed_at"),
         F.col("_metadata.file_block_start").alias("split"), F.col("value").alias("line"))
-    found = lines.mapInArrow(_records, "file_path string, landed_at timestamp, split long, place long, kind int, line string")
+    found = lambda edges: lines.mapInArrow(
+        _records(edges), "file_path string, landed_at timestamp, split long, place long, kind int, line string")
 
     in_file = Window.partitionBy("file_path").orderBy("split")
-    edges = found.where(F.col("kind") != WHOLE)
-    shifts = edges.where(F.col("kind") == END).select(
-        "file_path", "split", (F.sum("place").over(in_file) - F.col("place") + 1).alias("shift"))
+    shifts = lines.groupBy("file_path", "split").agg(F.count(F.lit(1)).alias("n")).select(
+        "file_path", "split", (F.sum("n").over(in_file) - F.col("n") + 1).alias("shift"))
     in_order = Window.partitionBy("file_path").orderBy("split", "place")
     goes_on_before = F.coalesce(F.lag("kind").over(in_order) == OPEN_EDGE, F.lit(False))
     piece = F.struct("split", "place", "line", "landed_at")
-    across = (edges.where(F.col("kind") != END).withColumn("begins", (~goes_on_before).cast("int"))
+    across = (found(edges=True).withColumn("begins", (~goes_on_before).cast("int"))
               .withColumn("record", F.sum("begins").over(in_order))
               .groupBy("file_path", "record").agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
               .select("file_path", F.col("pieces")[0]["landed_at"].alias("landed_at"), F.col("pieces")[0]["split"].alias("split"),
                       F.col("pieces")[0]["place"].alias("place"), F.array_join("pieces.line", "\n").alias("line")))
-    whole = found.where(F.col("kind") == WHOLE).select(across.columns)
-    return whole.unionByName(across).join(shifts, ["file_path", "split"]).select(
+    whole = found(edges=False).select(across.columns)
+    # One row for each split, so that records stay where they are.
+    return whole.unionByName(across).join(F.broadcast(shifts), ["file_path", "split"]).select(
         "file_path", (F.col("place") + F.col("shift")).alias("line_no"), "line", "landed_at")
